@@ -35,3 +35,15 @@ def geo_level(label: Column) -> Column:
 def crosswalk_label(place: Column) -> Column:
     """Join label of a farm-gate or wholesale place: footnote removed, trimmed, lower case."""
     return F.lower(F.trim(F.regexp_replace(place, r"\s+\d+/\s*$", "")))
+
+
+def dots_sql(label: str) -> str:
+    """SQL: the number of leading dots of a label column."""
+    return f"(length({label}) - length(regexp_replace({label}, '^[.]+', '')))"
+
+
+#: SQL templates of the functions above, for use inside `selectExpr`.
+STRIP_DOTS_SQL = "regexp_replace({label}, '^[.]+', '')"
+LEVEL_SQL = ("CASE " + " ".join(f"WHEN {dots_sql('{label}')} = {n} THEN '{level}'"
+                                for n, level in LEVEL_BY_DOTS.items()) + " END")
+CROSSWALK_LABEL_SQL = "lower(trim(regexp_replace({place}, '[ ]+[0-9]+/[ ]*$', '')))"

@@ -45,3 +45,9 @@ def whole(value: Column) -> Column:
 def month_index(month: Column) -> Column:
     """Months since year 0: consecutive calendar months differ by exactly 1."""
     return F.year(month) * 12 + F.month(month) - 1
+
+
+def cell_value_sql(cell: str, null_tokens: tuple[str, ...]) -> str:
+    """SQL form of `cell_value`."""
+    tokens = ", ".join(f"'{t}'" for t in null_tokens)
+    return f"CASE WHEN {cell} IS NULL OR {cell} IN ({tokens}) THEN CAST(NULL AS DOUBLE) ELSE CAST({cell} AS DOUBLE) END"

@@ -3,7 +3,7 @@
 All measures are computed for every item and place at once.  National views
 select `geo_level = 'national'` rows of the share panel.  Panel-wide anchors
 such as the latest national month are one-row aggregates, attached to the
-rows by a broadcast join.
+rows by a broadcast join, or computed once per build and passed as dates.
 """
 
 from __future__ import annotations
@@ -38,11 +38,30 @@ SHARE_COLUMNS = [
 ]
 
 
-def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate (a global anchor) to every row."""
+def attach(df: DataFrame, one_row: DataFrame | dict) -> DataFrame:
+    """Attach the columns of a one-row anchor to every row.
+
+    The anchor is either a one-row aggregate DataFrame (joined by broadcast:
+    one row can never multiply the data) or a dict of values already
+    computed, which become literals.
+    """
+    if isinstance(one_row, dict):
+        return df.withColumns(_literals(one_row))
     return df.join(F.broadcast(one_row), how="cross")
 
 
+def _literals(values: dict) -> dict:
+    # Anchors are dates; an empty panel gives null dates, still typed as dates.
+    return {name: F.lit(value) if value is not None else F.lit(None).cast("date")
+            for name, value in values.items()}
+
+
+def window_values(shares: DataFrame, base_year: int | None = None) -> dict:
+    """The analysis windows as plain dates, computed with one small aggregate."""
+    row = windows(shares, base_year).first()
+    return row.asDict() if row is not None else {}
+
+
 def farmer_share_monthly(farm: DataFrame, basket: DataFrame, wholesale: DataFrame) -> DataFrame:
     """Farm versus store price per (month, place, item), with the traders' and stores' cuts.
 
@@ -96,7 +115,7 @@ def windows(shares: DataFrame, base_year: int | None = None) -> DataFrame:
         F.lit(then_start).alias("then_start"), F.lit(then_end).alias("then_end"), "now_start", "now_end")
 
 
-def index_changes(index: DataFrame, window: DataFrame) -> DataFrame:
+def index_changes(index: DataFrame, window: DataFrame | dict) -> DataFrame:
     """Index means over both windows for all items, and the change of each yardstick group.
 
     One row always; a group without rows gives nulls.
@@ -114,7 +133,8 @@ def index_changes(index: DataFrame, window: DataFrame) -> DataFrame:
         *[(change(mean(g, "now_start", "now_end"), mean(g, "then_start", "then_end"))).alias(name)
           for name, g in (("diesel_change", DIESEL), ("transport_change", TRANSPORT), ("fuel_change", FUELS))],
     )
-    return attach(window, means).select(
+    anchored = means.withColumns(_literals(window)) if isinstance(window, dict) else attach(window, means)
+    return anchored.select(
         "now_start", "now_end", "cpi_then", "cpi_now",
         change(F.col("cpi_now"), F.col("cpi_then")).alias("cpi_change"),
         "diesel_change", "transport_change", "fuel_change")
@@ -180,7 +200,7 @@ def _parts(flag: str, suffix: str):
     return out
 
 
-def margin_parts(shares: DataFrame, window: DataFrame | None = None) -> DataFrame:
+def margin_parts(shares: DataFrame, window: DataFrame | dict | None = None) -> DataFrame:
     """Traders' and stores' part of the store price per item, in the base year and the trailing 12 months.
 
     sum(cut) / sum(store price) * 100, both sums over the periods that have the cut.
@@ -203,13 +223,14 @@ VERDICT_COLUMNS = [
 
 
 def food_verdicts(shares: DataFrame, index: DataFrame, margin: float = VERDICT_MARGIN,
-                  threshold: float = MOVE_THRESHOLD) -> DataFrame:
+                  threshold: float = MOVE_THRESHOLD, window: DataFrame | dict | None = None,
+                  moves: DataFrame | None = None) -> DataFrame:
     """Per item: did the farm-to-store gap grow faster than inflation since the base year?
 
     National rows; a row belongs to the base-year window or else to the
     trailing window, never both.  An item needs a row in each window.
     """
-    window = windows(shares)
+    window = windows(shares) if window is None else window
     rows = _then_now(national(shares), window, exclusive=True)
     then, now = F.col("_then"), F.col("_now")
 
@@ -225,7 +246,7 @@ def food_verdicts(shares: DataFrame, index: DataFrame, margin: float = VERDICT_M
         mean(then, "peso_gap").alias("middle_then"), mean(now, "peso_gap").alias("middle_now"),
     ).filter((F.col("then_months") > 0) & (F.col("now_months") > 0))
     parts = margin_parts(shares, window)
-    moves = pass_through(price_moves(real_prices(shares, index), threshold))
+    moves = pass_through(price_moves(real_prices(shares, index), threshold)) if moves is None else moves
     cpi = index_changes(index, window).drop("now_start", "now_end")
     out = attach(attach(means.join(parts, "staple", "left").join(moves, "staple", "left"), window), cpi)
     middle_change = change(F.col("middle_now"), F.col("middle_then"))
@@ -285,13 +306,14 @@ GROWTH_COLUMNS = [
 ]
 
 
-def growth_since_base(shares: DataFrame, change_only: DataFrame, index: DataFrame) -> DataFrame:
+def growth_since_base(shares: DataFrame, change_only: DataFrame, index: DataFrame,
+                      window: DataFrame | dict | None = None) -> DataFrame:
     """Farm and store growth from the base year to the trailing 12 months, beside index growth.
 
     Covers share items and change-only items; the windows come from the
     national share rows only, and a month in both windows counts in both.
     """
-    window = windows(shares)
+    window = windows(shares) if window is None else window
     share_rows = national(shares).select("staple", "month", F.col("farmgate_equivalent").alias("farm"),
                                          F.col("retail_price").alias("store"), F.lit(False).alias("change_only"))
     unlike = change_only.select("staple", "month", "farm", "store", F.lit(True).alias("change_only"))

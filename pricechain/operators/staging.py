@@ -8,10 +8,9 @@ non-null prices.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pricechain.functions.labels import crosswalk_label, geo_level, leading_dots, strip_dots
-from pricechain.functions.values import OTHER_NULL_TOKENS, RETAIL_NULL_TOKENS, cell_value
+from pricechain.functions.labels import CROSSWALK_LABEL_SQL, LEVEL_SQL, STRIP_DOTS_SQL, dots_sql
+from pricechain.functions.values import OTHER_NULL_TOKENS, RETAIL_NULL_TOKENS, cell_value_sql
 from pricechain.sources.bodies import kept_bodies, wide_cells
 
 
@@ -21,33 +20,27 @@ def stage_retail(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: table_id, snapshot_rank, geolocation, commodity, month,
     released_at, geo_level, price.
     """
-    cells = wide_cells(kept_bodies(payloads, catalog, ("retail",)),
-                       period_filter=lambda d: d["style"] == "month")
-    return cells.select(
+    cells = wide_cells(kept_bodies(payloads, catalog, ("retail",)), periods="month")
+    return cells.selectExpr(
         "table_id", "snapshot_rank",
-        strip_dots(F.col("geolocation_cell")).alias("geolocation"),
-        F.col("commodity_cell").alias("commodity"),
+        f"{STRIP_DOTS_SQL.format(label='geolocation_cell')} AS geolocation",
+        "commodity_cell AS commodity",
         "month", "released_at",
-        geo_level(F.col("geolocation_cell")).alias("geo_level"),
-        cell_value(F.col("cell"), RETAIL_NULL_TOKENS).alias("price"),
+        f"{LEVEL_SQL.format(label='geolocation_cell')} AS geo_level",
+        f"{cell_value_sql('cell', RETAIL_NULL_TOKENS)} AS price",
     )
 
 
-def _regional(cells_source: DataFrame, period_filter) -> DataFrame:
-    """Cells of national and region lines; province lines are dropped before any value is read."""
-    keep = leading_dots(F.col("geolocation_cell")) <= 2
-    return wide_cells(cells_source, period_filter=period_filter, keep_line=keep)
+# National and region lines only: province lines (four dots) are dropped
+# before any value cell is read.
+_NOT_PROVINCE = f"{dots_sql('geolocation_cell')} <= 2"
 
-
-def _regional_columns(cells: DataFrame) -> list:
-    place = strip_dots(F.col("geolocation_cell"))
-    level = F.when(leading_dots(F.col("geolocation_cell")) == 0, F.lit("national")).otherwise(F.lit("region"))
-    return [
-        "table_id", "snapshot_rank", "released_at",
-        place.alias("geolocation"),
-        crosswalk_label(place).alias("geo_label"),
-        level.alias("geo_level"),
-    ]
+_REGIONAL_COLUMNS = [
+    "table_id", "snapshot_rank", "released_at",
+    f"{STRIP_DOTS_SQL.format(label='geolocation_cell')} AS geolocation",
+    f"{CROSSWALK_LABEL_SQL.format(place=STRIP_DOTS_SQL.format(label='geolocation_cell'))} AS geo_label",
+    f"CASE WHEN {dots_sql('geolocation_cell')} = 0 THEN 'national' ELSE 'region' END AS geo_level",
+]
 
 
 def stage_farmgate(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -59,18 +52,14 @@ def stage_farmgate(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: table_id, snapshot_rank, released_at, geolocation, geo_label,
     geo_level, commodity, month, months_in_period, price.
     """
-    def quarters_for_species(d):
-        has_species = F.col("species_at") >= 0
-        return F.when(has_species, d["style"] == "quarter").otherwise(d["style"] == "month")
-
-    cells = _regional(kept_bodies(payloads, catalog, ("farmgate",)), quarters_for_species)
-    commodity = F.coalesce(F.col("commodity_cell"), F.col("type_cell"), strip_dots(F.col("species_cell")))
-    return cells.select(
-        *_regional_columns(cells),
-        commodity.alias("commodity"),
+    cells = wide_cells(kept_bodies(payloads, catalog, ("farmgate",)), periods="farm", keep_line=_NOT_PROVINCE)
+    species = STRIP_DOTS_SQL.format(label="species_cell")
+    return cells.selectExpr(
+        *_REGIONAL_COLUMNS,
+        f"coalesce(commodity_cell, type_cell, {species}) AS commodity",
         "month",
-        F.col("months").cast("int").alias("months_in_period"),
-        cell_value(F.col("cell"), OTHER_NULL_TOKENS).alias("price"),
+        "CAST(months AS INT) AS months_in_period",
+        f"{cell_value_sql('cell', OTHER_NULL_TOKENS)} AS price",
     )
 
 
@@ -80,12 +69,12 @@ def stage_wholesale(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: table_id, snapshot_rank, released_at, geolocation, geo_label,
     geo_level, commodity, month, price.
     """
-    cells = _regional(kept_bodies(payloads, catalog, ("wholesale",)), lambda d: d["style"] == "month")
-    return cells.select(
-        *_regional_columns(cells),
-        F.col("commodity_cell").alias("commodity"),
+    cells = wide_cells(kept_bodies(payloads, catalog, ("wholesale",)), periods="month", keep_line=_NOT_PROVINCE)
+    return cells.selectExpr(
+        *_REGIONAL_COLUMNS,
+        "commodity_cell AS commodity",
         "month",
-        cell_value(F.col("cell"), OTHER_NULL_TOKENS).alias("price"),
+        f"{cell_value_sql('cell', OTHER_NULL_TOKENS)} AS price",
     )
 
 
@@ -95,11 +84,11 @@ def stage_cpi(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     Only cells with a value are kept.  Columns: commodity, month, table_id,
     released_at, geolocation, cpi.
     """
-    cells = wide_cells(kept_bodies(payloads, catalog, ("cpi",)), period_filter=lambda d: d["style"] == "mon")
-    with_value = cells.filter(F.col("cell").isNotNull() & ~F.col("cell").isin(*OTHER_NULL_TOKENS))
-    return with_value.select(
-        F.col("description_cell").alias("commodity"),
+    cells = wide_cells(kept_bodies(payloads, catalog, ("cpi",)), periods="mon")
+    tokens = ", ".join(f"'{t}'" for t in OTHER_NULL_TOKENS)
+    return cells.filter(f"cell IS NOT NULL AND cell NOT IN ({tokens})").selectExpr(
+        "description_cell AS commodity",
         "month", "table_id", "released_at",
-        F.col("geolocation_cell").alias("geolocation"),
-        F.col("cell").cast("double").alias("cpi"),
+        "geolocation_cell AS geolocation",
+        "CAST(cell AS DOUBLE) AS cpi",
     )

@@ -81,3 +81,23 @@ def calendar_lag(df: DataFrame, keys: list[str], value: str, months: int, name:
     index = F.year("month") * 12 + F.month("month")
     frame = Window.partitionBy(*keys).orderBy(index).rangeBetween(-months, -months)
     return df.withColumn(name, F.first(value, ignorenulls=True).over(frame))
+
+
+def rebase_series(shares: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+    """Each item's national farm, wholesale and store price as a change from its own base-year mean.
+
+    Long form (staple, month, line, value, change); the base of a line is the
+    mean of its non-null values in the base year.
+    """
+    nat = shares.filter(F.col("geo_level") == "national")
+    lines = F.explode(F.array(
+        F.struct(F.lit("farm").alias("line"), F.col("farmgate_equivalent").alias("value")),
+        F.struct(F.lit("wholesale").alias("line"), F.col("wholesale_price").alias("value")),
+        F.struct(F.lit("store").alias("line"), F.col("retail_price").alias("value"))))
+    long = (nat.select("staple", "month", lines.alias("_l"))
+            .select("staple", "month", "_l.line", "_l.value")
+            .filter(F.col("value").isNotNull()))
+    base = F.avg(F.when(F.year("month") == base_year, F.col("value"))).over(Window.partitionBy("staple", "line"))
+    rebased = long.withColumn("_base", base)
+    return rebased.select("staple", "month", "line", "value",
+                          (F.try_divide(F.col("value"), F.nullif(F.col("_base"), F.lit(0.0))) - 1).alias("change"))

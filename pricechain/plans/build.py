@@ -1,30 +1,65 @@
 """The build graph: every model of one build, wired from the input tables.
 
 `PriceBuild` is a lazy DataFrame graph.  Each model is created on first use
-and then shared, so one Spark plan that needs a model several times (a mart
-and its checks) refers to the same sub-plan, and Spark reuses its shuffles.
-Nothing is computed until an action runs, except the small release catalog,
-which the body readers need in order to fetch only the kept bodies.
+and then shared.  The models many others read (the release catalog, the
+staged panels, the basket, the share mart and the inputs of several
+summaries) are materialized, as a warehouse materializes its staging tables:
+by default they are written once as Parquet tables in the cluster's shared
+checkpoint folder (`ModelStore`) and read back, which keeps every plan small,
+cuts lineage so a lost executor never forces a rebuild from raw bodies, and
+lets later builds over the same inputs reuse them.  `materialize="persist"`
+caches them in executor memory instead (interactive use on small inputs),
+and `"none"` leaves the whole graph lazy.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from pricechain.operators import chain, conform, staging
+from pricechain.operators import chain, conform, quality, revisions, seasonal, staging, summaries, timeseries
 from pricechain.sources import releases
+from pricechain.sources.models import ModelStore
 from pricechain.sources.tables import Tables
 
+#: How shared models are materialized: written tables, cached, or left lazy.
+MATERIALIZE_MODES = ("table", "persist", "none")
+
 
 class PriceBuild:
     """All models of one build over the input tables under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None,
+                 as_of: dt.date | None = None, materialize: str = "table", store: ModelStore | None = None):
+        if materialize not in MATERIALIZE_MODES:
+            raise ValueError(f"materialize must be one of {MATERIALIZE_MODES}")
         self.spark = spark
         self.root = root
         self.t = tables or Tables(spark, root)
+        #: The run date freshness is judged against; None means today.
+        self.as_of = as_of
+        self.materialize = materialize
+        self._store = store
+
+    @cached_property
+    def store(self) -> ModelStore:
+        return self._store or ModelStore(self.spark, self.root)
+
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Materialize a model that several others read.
+
+        `build` makes the model's plan; it is not even called when the model
+        store already holds the table.
+        """
+        if self.materialize == "table":
+            return self.store.materialize(name, build)
+        if self.materialize == "persist":
+            return build().persist(StorageLevel.MEMORY_AND_DISK)
+        return build()
 
     # -- releases ---------------------------------------------------------
     @cached_property
@@ -42,34 +77,34 @@ class PriceBuild:
     @cached_property
     def catalog(self) -> DataFrame:
         """The release catalog: one row per landed release, kept small and cached."""
-        catalog = releases.snapshot_catalog(self.landed, self.t.source_tables).cache()
+        catalog = self.keep("catalog", lambda: releases.snapshot_catalog(self.landed, self.t.source_tables))
         return releases.require_snapshots(catalog)
 
     # -- staging ----------------------------------------------------------
     @cached_property
     def stage_retail(self) -> DataFrame:
-        return staging.stage_retail(self.t.release_payloads, self.catalog)
+        return self.keep("stage_retail", lambda: staging.stage_retail(self.t.release_payloads, self.catalog))
 
     @cached_property
     def stage_farmgate(self) -> DataFrame:
-        return staging.stage_farmgate(self.t.release_payloads, self.catalog)
+        return self.keep("stage_farmgate", lambda: staging.stage_farmgate(self.t.release_payloads, self.catalog))
 
     @cached_property
     def stage_wholesale(self) -> DataFrame:
-        return staging.stage_wholesale(self.t.release_payloads, self.catalog)
+        return self.keep("stage_wholesale", lambda: staging.stage_wholesale(self.t.release_payloads, self.catalog))
 
     @cached_property
     def stage_cpi(self) -> DataFrame:
-        return staging.stage_cpi(self.t.release_payloads, self.catalog)
+        return self.keep("stage_cpi", lambda: staging.stage_cpi(self.t.release_payloads, self.catalog))
 
     # -- conforming -------------------------------------------------------
     @cached_property
     def conform_retail(self) -> DataFrame:
-        return conform.conform_retail(self.stage_retail, self.t.geolocations, self.t.source_tables)
+        return self.keep("conform_retail", lambda: conform.conform_retail(self.stage_retail, self.t.geolocations, self.t.source_tables))
 
     @cached_property
     def basket_prices(self) -> DataFrame:
-        return conform.basket_prices(self.conform_retail, self.t.staples, self.t.geolocations)
+        return self.keep("basket_prices", lambda: conform.basket_prices(self.conform_retail, self.t.staples, self.t.geolocations))
 
     @cached_property
     def farm_item_prices(self) -> DataFrame:
@@ -77,7 +112,7 @@ class PriceBuild:
 
     @cached_property
     def farm_equivalent_prices(self) -> DataFrame:
-        return conform.apply_exclusions(self.farm_item_prices, self.t.exclusions)
+        return self.keep("farm_equivalent_prices", lambda: conform.apply_exclusions(self.farm_item_prices, self.t.exclusions))
 
     @cached_property
     def exclusion_audit(self) -> DataFrame:
@@ -85,21 +120,24 @@ class PriceBuild:
 
     @cached_property
     def wholesale_item_prices(self) -> DataFrame:
-        return conform.wholesale_item_prices(self.stage_wholesale, self.t.wholesale_items, self.t.geo_labels)
+        return self.keep("wholesale_item_prices", lambda: conform.wholesale_item_prices(self.stage_wholesale, self.t.wholesale_items,
+                                                       self.t.geo_labels))
 
     # -- chain marts ------------------------------------------------------
     @cached_property
     def farmer_share_monthly(self) -> DataFrame:
-        return chain.farmer_share_monthly(self.farm_equivalent_prices, self.basket_prices,
-                                          self.wholesale_item_prices)
+        return self.keep("farmer_share_monthly", lambda: chain.farmer_share_monthly(self.farm_equivalent_prices, self.basket_prices,
+                                                    self.wholesale_item_prices))
 
     @cached_property
     def change_only_monthly(self) -> DataFrame:
-        return chain.change_only_monthly(self.stage_farmgate, self.t.change_only_items, self.basket_prices)
+        return self.keep("change_only_monthly", lambda: chain.change_only_monthly(self.stage_farmgate, self.t.change_only_items,
+                                                   self.basket_prices))
 
     @cached_property
-    def windows(self) -> DataFrame:
-        return chain.windows(self.farmer_share_monthly)
+    def windows(self) -> dict:
+        """Base-year and trailing windows as dates: one small aggregate per build."""
+        return chain.window_values(self.farmer_share_monthly)
 
     @cached_property
     def cpi_changes(self) -> DataFrame:
@@ -115,7 +153,7 @@ class PriceBuild:
 
     @cached_property
     def pass_through(self) -> DataFrame:
-        return chain.pass_through(self.price_moves)
+        return self.keep("pass_through", lambda: chain.pass_through(self.price_moves))
 
     @cached_property
     def margin_parts(self) -> DataFrame:
@@ -123,12 +161,242 @@ class PriceBuild:
 
     @cached_property
     def food_verdicts(self) -> DataFrame:
-        return chain.food_verdicts(self.farmer_share_monthly, self.stage_cpi)
+        return self.keep("food_verdicts", lambda: chain.food_verdicts(self.farmer_share_monthly, self.stage_cpi, window=self.windows,
+                                             moves=self.pass_through))
 
     @cached_property
     def price_changes_yearly(self) -> DataFrame:
-        return chain.price_changes_yearly(self.farmer_share_monthly, self.change_only_monthly)
+        return self.keep("price_changes_yearly", lambda: chain.price_changes_yearly(self.farmer_share_monthly, self.change_only_monthly))
 
     @cached_property
     def growth_since_base(self) -> DataFrame:
-        return chain.growth_since_base(self.farmer_share_monthly, self.change_only_monthly, self.stage_cpi)
+        return self.keep("growth_since_base", lambda: chain.growth_since_base(self.farmer_share_monthly, self.change_only_monthly,
+                                                 self.stage_cpi, window=self.windows))
+
+    # -- seasonality ------------------------------------------------------
+    @cached_property
+    def seasonal_index(self) -> DataFrame:
+        return self.keep("seasonal_index", lambda: seasonal.seasonal_index(self.basket_prices))
+
+    @cached_property
+    def seasonal_band(self) -> DataFrame:
+        return seasonal.seasonal_band(self.seasonal_index)
+
+    @cached_property
+    def approx_seasonal_band(self) -> DataFrame:
+        return seasonal.approx_seasonal_band(self.seasonal_index)
+
+    @cached_property
+    def trailing_level(self) -> DataFrame:
+        return seasonal.trailing_level(self.basket_prices)
+
+    @cached_property
+    def seasonal_baseline(self) -> DataFrame:
+        return self.keep("seasonal_baseline", lambda: seasonal.seasonal_baseline(self.seasonal_band, self.trailing_level, self.basket_prices))
+
+    @cached_property
+    def usual_year(self) -> DataFrame:
+        return seasonal.usual_year(self.seasonal_baseline)
+
+    @cached_property
+    def season_reading(self) -> DataFrame:
+        return seasonal.season_reading(self.seasonal_baseline)
+
+    # -- summaries --------------------------------------------------------
+    @cached_property
+    def rebase_series(self) -> DataFrame:
+        return timeseries.rebase_series(self.farmer_share_monthly)
+
+    @cached_property
+    def latest_split(self) -> DataFrame:
+        return self.keep("latest_split", lambda: summaries.latest_split(self.farmer_share_monthly))
+
+    @cached_property
+    def typical_split(self) -> DataFrame:
+        return summaries.typical_split(self.latest_split)
+
+    @cached_property
+    def rounded_split(self) -> DataFrame:
+        return self.keep("rounded_split", lambda: summaries.rounded_split(self.typical_split))
+
+    @cached_property
+    def median_parts(self) -> DataFrame:
+        return summaries.median_parts(self.food_verdicts)
+
+    @cached_property
+    def price_lines(self) -> DataFrame:
+        return summaries.price_lines(self.farmer_share_monthly)
+
+    @cached_property
+    def episode_trough(self) -> DataFrame:
+        return summaries.episode_trough(self.farmer_share_monthly)
+
+    @cached_property
+    def growth_lead(self) -> DataFrame:
+        return self.keep("growth_lead", lambda: summaries.growth_lead(self.growth_since_base))
+
+    @cached_property
+    def move_asymmetry(self) -> DataFrame:
+        return self.keep("move_asymmetry", lambda: summaries.move_asymmetry(self.food_verdicts))
+
+    @cached_property
+    def basket_choices(self) -> DataFrame:
+        return self.keep("basket_choices", lambda: summaries.basket_choices(self.farmer_share_monthly))
+
+    @cached_property
+    def basket_receipts(self) -> DataFrame:
+        return self.keep("basket_receipts", lambda: summaries.basket_receipts(self.farmer_share_monthly, self.basket_choices))
+
+    @cached_property
+    def basket_periods(self) -> DataFrame:
+        return summaries.basket_periods(self.basket_receipts)
+
+    @cached_property
+    def newest_move(self) -> DataFrame:
+        return summaries.newest_move(self.farmer_share_monthly)
+
+    @cached_property
+    def share_vs_typical(self) -> DataFrame:
+        return summaries.share_vs_typical(self.latest_split, self.rounded_split)
+
+    @cached_property
+    def headline_summary(self) -> DataFrame:
+        return summaries.headline_summary(self.episode_trough, self.rounded_split, self.median_parts,
+                                          self.move_asymmetry, self.latest_split, self.growth_lead)
+
+    @cached_property
+    def claims_for_items(self) -> DataFrame:
+        return summaries.claims_for_items(self.t.staples, self.t.claims)
+
+    @cached_property
+    def fines_total(self) -> DataFrame:
+        return summaries.fines_total(self.t.claims)
+
+    @cached_property
+    def release_watermark(self) -> DataFrame:
+        return summaries.release_watermark(self.farmer_share_monthly)
+
+    @cached_property
+    def release_revisions(self) -> DataFrame:
+        return revisions.release_revisions(self.stage_retail, self.stage_farmgate, self.stage_wholesale)
+
+    # -- checks -----------------------------------------------------------
+    def check(self, name: str) -> DataFrame:
+        """A data check or reconciliation by name; see `CHECKS`."""
+        return getattr(self, name)
+
+    @cached_property
+    def check_unique_keys(self) -> DataFrame:
+        return quality.check_unique_keys(self.stage_retail, self.basket_prices, self.farmer_share_monthly)
+
+    @cached_property
+    def check_required_fields(self) -> DataFrame:
+        return quality.check_required_fields(self.stage_retail, self.conform_retail, self.farmer_share_monthly)
+
+    @cached_property
+    def check_accepted_values(self) -> DataFrame:
+        return quality.check_accepted(self.t.geolocations, self.t.staples, self.stage_retail)
+
+    @cached_property
+    def check_unmapped_labels(self) -> DataFrame:
+        return quality.check_unmapped_labels(self.stage_retail, self.stage_farmgate, self.stage_wholesale,
+                                             self.t.geolocations, self.t.geo_labels, self.t.farm_items,
+                                             self.t.wholesale_items)
+
+    @cached_property
+    def check_expected_present(self) -> DataFrame:
+        return quality.check_expected_present(self.t.source_tables, self.stage_retail, self.stage_farmgate,
+                                              self.stage_wholesale, self.stage_cpi, self.t.farm_items)
+
+    @cached_property
+    def check_geography_complete(self) -> DataFrame:
+        return quality.check_geography_complete(self.t.source_tables, self.t.geolocations, self.stage_retail)
+
+    @cached_property
+    def check_basket_complete(self) -> DataFrame:
+        return quality.check_basket_complete(self.conform_retail, self.t.staples, self.basket_prices)
+
+    @cached_property
+    def check_cpi_groups(self) -> DataFrame:
+        return quality.check_cpi_groups(self.stage_cpi)
+
+    @cached_property
+    def check_positive_prices(self) -> DataFrame:
+        return quality.check_positive_prices(self.conform_retail, self.food_verdicts)
+
+    @cached_property
+    def check_share_above_one(self) -> DataFrame:
+        return quality.check_share_above_one(self.farmer_share_monthly)
+
+    @cached_property
+    def check_fill_drop(self) -> DataFrame:
+        return quality.check_fill_drop(self.stage_retail)
+
+    @cached_property
+    def check_spot_values(self) -> DataFrame:
+        return quality.check_spot_values(self.t.spot_checks, self.conform_retail, self.stage_farmgate,
+                                         self.stage_wholesale, self.stage_cpi, self.t.geo_labels,
+                                         self.t.geolocations)
+
+    @cached_property
+    def reconcile_farmer_share(self) -> DataFrame:
+        return quality.reconcile_farmer_share(self.farmer_share_monthly, self.farm_equivalent_prices,
+                                              self.basket_prices)
+
+    @cached_property
+    def reconcile_pass_through(self) -> DataFrame:
+        expected = quality.expected_pass_through(self.farmer_share_monthly, self.stage_cpi)
+        return quality.reconcile_pass_through(self.food_verdicts, expected)
+
+    @cached_property
+    def check_split_adds_up(self) -> DataFrame:
+        return quality.check_split_adds_up(self.farmer_share_monthly, self.wholesale_item_prices)
+
+    @cached_property
+    def check_seasonal(self) -> DataFrame:
+        return quality.check_seasonal(self.seasonal_index, self.seasonal_baseline)
+
+    @cached_property
+    def check_price_jumps(self) -> DataFrame:
+        return quality.check_price_jumps(self.conform_retail)
+
+    @cached_property
+    def check_freshness(self) -> DataFrame:
+        return quality.check_freshness(self.conform_retail, self.as_of)
+
+    @cached_property
+    def reconcile_growth(self) -> DataFrame:
+        expected = quality.expected_growth(self.farmer_share_monthly, self.change_only_monthly, self.stage_cpi,
+                                           window=self.windows)
+        return quality.reconcile_growth(self.growth_since_base, expected)
+
+    @cached_property
+    def reconcile_price_changes(self) -> DataFrame:
+        expected = quality.expected_price_changes(self.farmer_share_monthly, self.change_only_monthly)
+        return quality.reconcile_price_changes(self.price_changes_yearly, expected)
+
+    @cached_property
+    def quality_gate(self) -> DataFrame:
+        return quality.quality_gate({name: self.check(name) for name in CHECKS})
+
+    # -- marts ------------------------------------------------------------
+    def marts(self) -> dict[str, DataFrame]:
+        """The six published marts by name."""
+        return {
+            "farmer_share_monthly": self.farmer_share_monthly,
+            "food_verdicts": self.food_verdicts,
+            "price_changes_yearly": self.price_changes_yearly,
+            "growth_since_2018": self.growth_since_base,
+            "change_only_monthly": self.change_only_monthly,
+            "seasonal_baseline": self.seasonal_baseline,
+        }
+
+
+#: Every data check and reconciliation of a build, in reporting order.
+CHECKS = (
+    "check_unique_keys", "check_required_fields", "check_accepted_values", "check_unmapped_labels",
+    "check_expected_present", "check_geography_complete", "check_basket_complete", "check_cpi_groups",
+    "check_positive_prices", "check_share_above_one", "check_fill_drop", "check_spot_values",
+    "reconcile_farmer_share", "reconcile_pass_through", "check_split_adds_up", "check_seasonal",
+    "check_price_jumps", "check_freshness", "reconcile_growth", "reconcile_price_changes",
+)

@@ -16,14 +16,21 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "pricechain", extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the library's settings."""
+                  app_name: str = "pricechain", extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session with the library's settings.
+
+    `driver_memory` matters in local mode only, where the driver hosts the executors.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():

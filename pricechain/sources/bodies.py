@@ -6,24 +6,23 @@ one value per period column.  Files of one table differ in their period
 columns and sometimes in the order of the label columns, so every body is
 read with its own header and columns are matched by name, never by position.
 
-The parse is expressed with built-in functions so it stays in the JVM:
+The parse is expressed with built-in SQL functions, so it stays in the JVM
+inside whole-stage code generation:
 
 1. only the kept bodies are fetched: their payload ids (at most two per table)
    are pushed into the Parquet scan as an `IN` filter;
 2. each body is decoded and split into lines, and the lines are hash-spread
-   over the cluster by (payload, line number), so one very large body does not
-   end up in a single task;
+   over a number of tasks sized by the bodies' bytes, so one very large body
+   does not end up in a single task;
 3. each header is parsed once into label positions and period descriptors;
    the header table has one row per kept body and is broadcast back;
-4. every data line is split into cells and each period column becomes one
-   long row `(period, cell)`.
+4. every data line is split into cells, each kept period is zipped with its
+   cell, and only those (period, cell) pairs are exploded into long rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: English month names as they appear in period columns such as `2018 January`.
@@ -35,7 +34,7 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug",
                        "Sep", "Oct", "Nov", "Dec")
 
 #: One CSV cell: a double-quoted field (quotes doubled inside) or a bare one.
-CELL_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+CELL_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 #: Label columns a body may carry, by header name.
 LABEL_COLUMNS = {
@@ -48,118 +47,132 @@ LABEL_COLUMNS = {
 
 LINE_BREAK = r"\r?\n"
 
-
-def split_cells(line: Column) -> Column:
-    """Cells of one CSV line, with the quotes of quoted cells removed."""
-    raw = F.regexp_extract_all(line, F.lit(CELL_PATTERN), 1)
-
-    def unquote(cell: Column) -> Column:
-        quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-        inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    return F.transform(raw, unquote)
+#: Body text per parse task.  Cells expand about tenfold when unpivoted.
+TEXT_BYTES_PER_PARTITION = 8 * 1024 * 1024
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def split_cells_sql(line: str) -> str:
+    """SQL for the cells of a CSV line, with the quotes of quoted cells removed."""
+    return (f"transform(regexp_extract_all({line}, '{CELL_PATTERN}', 1), c -> "
+            "CASE WHEN length(c) >= 2 AND startswith(c, '\"') AND endswith(c, '\"') "
+            "THEN replace(substring(c, 2, length(c) - 2), '\"\"', '\"') ELSE c END)")
+
+
+_FULL = "^[0-9]{4} (" + "|".join(MONTH_NAMES) + ")$"
+_ABBR = "^[0-9]{4} (" + "|".join(MONTH_ABBREVIATIONS) + ")$"
+_QUARTER = "^[0-9]{4} Quarter [1-4]$"
+
+#: SQL describing header column `n` at index `i`: cell index, name, period
+#: start, length in months and style (`month` for `2018 January`, `mon` for
+#: `2018 Jan`, `quarter` for `2018 Quarter 3`; null for labels, `Annual`, `Ave`).
+PERIOD_DESCRIPTOR_SQL = f"""named_struct(
+  'index', i,
+  'name', n,
+  'month', CASE
+    WHEN n RLIKE '{_FULL}' THEN make_date(int(substring(n, 1, 4)),
+         array_position(array({_sql_list(MONTH_NAMES)}), substring(n, 6)), 1)
+    WHEN n RLIKE '{_ABBR}' THEN make_date(int(substring(n, 1, 4)),
+         array_position(array({_sql_list(MONTH_ABBREVIATIONS)}), substring(n, 6)), 1)
+    WHEN n RLIKE '{_QUARTER}' THEN make_date(int(substring(n, 1, 4)), int(substring(n, 14, 1)) * 3 - 2, 1)
+  END,
+  'months', CASE WHEN n RLIKE '{_QUARTER}' THEN 3
+                 WHEN n RLIKE '{_FULL}' OR n RLIKE '{_ABBR}' THEN 1 END,
+  'style', CASE WHEN n RLIKE '{_FULL}' THEN 'month'
+                WHEN n RLIKE '{_ABBR}' THEN 'mon'
+                WHEN n RLIKE '{_QUARTER}' THEN 'quarter' END)"""
+
+#: Period filters by name: which period columns a source keeps.  `species_at`
+#: is the position of a body's Species column (-1 when it has none): fish
+#: bodies are published by quarter, all other farm bodies by month.
+PERIOD_FILTERS = {
+    "month": "d.style = 'month'",
+    "mon": "d.style = 'mon'",
+    "farm": "CASE WHEN species_at >= 0 THEN d.style = 'quarter' ELSE d.style = 'month' END",
+}
 
 
-def period_descriptor(name: Column, index: Column) -> Column:
-    """Describe one header column: its cell index, period start, length and style.
+def kept_bodies(payloads: DataFrame, catalog: DataFrame, kinds: tuple[str, ...]) -> tuple[DataFrame, int]:
+    """Bodies of the kept releases of the given kinds, decoded to text, and their total size.
 
-    Styles: `month` (`2018 January`), `mon` (`2018 Jan`) and `quarter`
-    (`2018 Quarter 3`, starting in the quarter's first month).  Any other
-    column (labels, `Annual`, `Ave`) gets a null style.
-    """
-    full = r"^(\d{4}) (" + "|".join(MONTH_NAMES) + r")$"
-    abbr = r"^(\d{4}) (" + "|".join(MONTH_ABBREVIATIONS) + r")$"
-    quarter = r"^(\d{4}) Quarter ([1-4])$"
-    year = F.regexp_extract(name, r"^(\d{4}) ", 1)
-    word = F.regexp_extract(name, r"^\d{4} (.+)$", 1)
-    style = (F.when(name.rlike(full), F.lit("month"))
-             .when(name.rlike(abbr), F.lit("mon"))
-             .when(name.rlike(quarter), F.lit("quarter")))
-    month_number = (F.when(style == "month", F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), word))
-                    .when(style == "mon", F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), word))
-                    .when(style == "quarter",
-                          F.regexp_extract(name, r"Quarter ([1-4])$", 1).cast("int") * 3 - 2))
-    start = F.when(style.isNotNull(), F.make_date(year.cast("int"), month_number.cast("int"), F.lit(1)))
-    months = F.when(style == "quarter", F.lit(3)).when(style.isNotNull(), F.lit(1))
-    return F.struct(index.alias("index"), name.alias("name"), start.alias("month"),
-                    months.alias("months"), style.alias("style"))
-
-
-def kept_bodies(payloads: DataFrame, catalog: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Bodies of the kept releases of the given kinds, decoded to text.
-
-    The kept catalog is at most two rows per table, so its payload ids are
-    collected and pushed into the scan, and the catalog itself is broadcast.
+    The kept catalog is at most two rows per table, so its payload ids and
+    sizes are collected and the ids pushed into the scan; the kept catalog
+    itself is broadcast.
     """
     kept = (catalog.filter(F.col("kept") & F.col("kind").isin(*kinds))
-            .select("payload_id", "table_id", "updated", "snapshot_rank", "released_at", "kind"))
-    ids = [row.payload_id for row in kept.select("payload_id").collect()]
+            .select("payload_id", "table_id", "updated", "snapshot_rank", "released_at", "kind", "n_bytes"))
+    listed = kept.select("payload_id", "n_bytes").collect()
+    ids = [row.payload_id for row in listed]
+    total = sum(row.n_bytes or 0 for row in listed)
     bodies = (payloads.filter(F.col("payload_id").isin(ids))
               .select("payload_id", "content")
-              .join(F.broadcast(kept), "payload_id"))
-    return bodies.select(
+              .join(F.broadcast(kept.drop("n_bytes")), "payload_id"))
+    text = bodies.select(
         "payload_id", "table_id", "updated", "snapshot_rank", "released_at", "kind",
         F.decode("content", "ISO-8859-1").alias("text"))
+    return text, total
+
 
+def parse_partitions(spark, total_bytes: int) -> int:
+    """Tasks for the line spread: by text volume, never fewer than the cluster's cores."""
+    by_size = -(-total_bytes // TEXT_BYTES_PER_PARTITION)
+    return max(spark.sparkContext.defaultParallelism, by_size, 1)
 
-def body_lines(bodies: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per line of every body (header line included, blank lines dropped)."""
+
+def body_lines(bodies: DataFrame, partitions: int) -> DataFrame:
+    """One row per line of every body (header line included, blank lines dropped).
+
+    The explicit partition count keeps adaptive execution from coalescing the
+    spread back into a few tasks: the parse that follows is CPU-bound.
+    """
     lines = bodies.select(
         "payload_id", "table_id", "snapshot_rank", "released_at", "kind",
         F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line"))
     lines = lines.filter(F.col("line") != "")
-    keys = [F.col("payload_id"), F.col("line_no")]
-    return lines.repartition(partitions, *keys) if partitions else lines.repartition(*keys)
+    return lines.repartition(partitions, F.col("payload_id"), F.col("line_no"))
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
-    """Per body: label column positions and the descriptors of its period columns."""
-    header = lines.filter(F.col("line_no") == 0).select(
-        "payload_id", split_cells(F.col("line")).alias("names"))
-    positions = [(F.array_position("names", name).cast("int") - 1).alias(f"{key}_at")
-                 for key, name in LABEL_COLUMNS.items()]
-    described = F.filter(F.transform("names", lambda name, i: period_descriptor(name, i)),
-                         lambda d: d["style"].isNotNull())
-    return header.select("payload_id", *positions, described.alias("periods"))
-
-
-def wide_cells(bodies: DataFrame, period_filter: Callable[[Column], Column] | None = None,
-               keep_line: Column | None = None, partitions: int | None = None) -> DataFrame:
-    """Long cells of wide bodies: one row per data line and period column.
-
-    `period_filter` maps a period descriptor (fields index, name, month,
-    months, style) to a predicate choosing the columns to keep; it may also
-    refer to the body's label positions (`species_at` and so on, -1 when a
-    body lacks the column).  `keep_line` is a predicate over the label cells
-    evaluated before any value cell is exploded, so dropped lines never reach
-    the unpivot.
+    """Per body: label column positions (-1 when absent) and its period descriptors."""
+    header = lines.filter(F.col("line_no") == 0).selectExpr(
+        "payload_id", f"{split_cells_sql('line')} AS names")
+    positions = [f"array_position(names, '{name}') - 1 AS {key}_at" for key, name in LABEL_COLUMNS.items()]
+    return header.selectExpr(
+        "payload_id", *positions,
+        f"filter(transform(names, (n, i) -> {PERIOD_DESCRIPTOR_SQL}), d -> d.style IS NOT NULL) AS periods")
+
+
+def wide_cells(kept: tuple[DataFrame, int], periods: str, keep_line: str | None = None) -> DataFrame:
+    """Long cells of wide bodies: one row per data line and kept period column.
+
+    `periods` names a filter of `PERIOD_FILTERS`.  `keep_line` is a SQL
+    predicate over the label cells evaluated before any value cell is
+    exploded, so dropped lines never reach the unpivot.
     Output: payload_id, table_id, snapshot_rank, released_at, kind, line_no,
-    the label cells (geolocation_cell, commodity_cell, type_cell, species_cell,
-    description_cell), period, month, months, style, cell.
+    geolocation_cell, commodity_cell, type_cell, species_cell,
+    description_cell, period, month, months, cell.
     """
-    lines = body_lines(bodies, partitions)
+    bodies, total_bytes = kept
+    lines = body_lines(bodies, parse_partitions(bodies.sparkSession, total_bytes))
     headers = parse_headers(lines)
     data = lines.filter(F.col("line_no") > 0)
     # One header row per kept body: bounded by two releases per table.
     joined = data.join(F.broadcast(headers), "payload_id")
-    cells = split_cells(F.col("line"))
-    labels = [F.get(cells, F.col(f"{key}_at")).alias(f"{key}_cell") for key in LABEL_COLUMNS]
+    base = ["payload_id", "table_id", "snapshot_rank", "released_at", "kind", "line_no"]
     positions = [f"{key}_at" for key in LABEL_COLUMNS]
-    parsed = joined.select("payload_id", "table_id", "snapshot_rank", "released_at", "kind",
-                           "line_no", *labels, *positions, cells.alias("cells"), "periods")
+    split = joined.selectExpr(*base, *positions, "periods", f"{split_cells_sql('line')} AS cells")
+    labels = [f"get(cells, {key}_at) AS {key}_cell" for key in LABEL_COLUMNS]
+    pairs = (f"transform(filter(periods, d -> {PERIOD_FILTERS[periods]}), d -> named_struct("
+             "'period', d.name, 'month', d.month, 'months', d.months, 'cell', get(cells, d.index))) AS pairs")
+    labelled = split.selectExpr(*base, *labels, pairs)
     if keep_line is not None:
-        parsed = parsed.filter(keep_line)
-    periods = F.col("periods")
-    if period_filter is not None:
-        periods = F.filter(periods, period_filter)
-    exploded = parsed.select(
-        "payload_id", "table_id", "snapshot_rank", "released_at", "kind", "line_no",
-        *[f"{key}_cell" for key in LABEL_COLUMNS], "cells",
-        F.explode(periods).alias("p"))
-    return exploded.select(
-        "payload_id", "table_id", "snapshot_rank", "released_at", "kind", "line_no",
-        *[f"{key}_cell" for key in LABEL_COLUMNS],
-        F.col("p.name").alias("period"), F.col("p.month").alias("month"),
-        F.col("p.months").alias("months"), F.col("p.style").alias("style"),
-        F.get("cells", F.col("p.index")).alias("cell"))
+        labelled = labelled.filter(F.expr(keep_line))
+    cell_cols = [f"{key}_cell" for key in LABEL_COLUMNS]
+    # explode_outer: a plain explode makes the optimizer infer `size(pairs) > 0`
+    # and push it below, re-running the cell split once per period.
+    return (labelled.select(*base, *cell_cols, F.explode_outer("pairs").alias("p"))
+            .filter(F.col("p").isNotNull())
+            .select(*base, *cell_cols, "p.period", "p.month", "p.months", "p.cell"))

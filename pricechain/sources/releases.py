@@ -160,7 +160,7 @@ def snapshot_catalog(landed: DataFrame, source_tables: DataFrame) -> DataFrame:
     rank = F.rank().over(newest_first)
     return (landed.join(registry, "table_id", "left")
             .select("table_id", "updated", "released_at", kind.alias("kind"),
-                    rank.cast("int").alias("snapshot_rank"), "payload_id")
+                    rank.cast("int").alias("snapshot_rank"), "payload_id", "n_bytes")
             .withColumn("kept", F.col("snapshot_rank") <= F.when(
                 F.col("kind") == "cpi", KEEP_INDEX_SNAPSHOTS).otherwise(KEEP_SNAPSHOTS)))
 
