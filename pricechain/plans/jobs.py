@@ -379,3 +379,29 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Every check of one build: violations, severity, failure, and the publish decision."""
     return _build(spark, root).quality_gate
 
+
+
+# -- lake ---------------------------------------------------------------------
+
+def stream_land_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The landing job run incrementally over the payload table as a stream."""
+    from pricechain.plans.refresh import stream_landing_report
+    return stream_landing_report(spark, root)
+
+
+def mart_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Per mart: whether to rebuild (missing, older than the newest landed release, or forced)."""
+    from pricechain.plans.refresh import staleness_report
+    return staleness_report(spark, root)
+
+
+def lake_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the raw snapshots and the marts as SQL views; their row counts."""
+    from pricechain.plans.refresh import lake_views as register
+    return register(spark, root)
+
+
+def refresh_and_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Daily refresh: land, rebuild stale marts, check, publish only when no error check fails."""
+    from pricechain.plans.refresh import refresh_report
+    return refresh_report(spark, root)
