@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from pricechain.sources.models import path_exists
 
-#: Reading order of each mart.
-MART_ORDER: dict[str, list[Column]] = {
-    "farmer_share_monthly": [F.col("month"), F.col("geo_code"), F.col("staple")],
-    "food_verdicts": [F.col("middle_change").desc_nulls_last(), F.col("staple")],
-    "price_changes_yearly": [(F.col("farm_change") - F.col("store_change")).asc_nulls_last(), F.col("staple")],
-    "growth_since_2018": [(F.col("store_change") - F.col("farm_change")).desc_nulls_last(), F.col("staple")],
-    "change_only_monthly": [F.col("staple"), F.col("month")],
-    "seasonal_baseline": [F.col("staple"), F.col("calendar_month")],
+#: Reading order of each mart: (SQL expression, descending).
+MART_ORDER: dict[str, list[tuple[str, bool]]] = {
+    "farmer_share_monthly": [("month", False), ("geo_code", False), ("staple", False)],
+    "food_verdicts": [("middle_change", True), ("staple", False)],
+    "price_changes_yearly": [("farm_change - store_change", False), ("staple", False)],
+    "growth_since_2018": [("store_change - farm_change", True), ("staple", False)],
+    "change_only_monthly": [("staple", False), ("month", False)],
+    "seasonal_baseline": [("staple", False), ("calendar_month", False)],
 }
 
 #: SQL view name of each mart, and of the landed raw snapshots.
@@ -51,9 +51,13 @@ def manifest_path(lake: str) -> str:
     return f"{marts_root(lake)}/manifest"
 
 
-def write_mart(df: DataFrame, path: str, order: list[Column]) -> None:
+def sort_columns(order: list[tuple[str, bool]]) -> list[Column]:
+    return [F.expr(e).desc_nulls_last() if desc else F.expr(e).asc_nulls_last() for e, desc in order]
+
+
+def write_mart(df: DataFrame, path: str, order: list[tuple[str, bool]]) -> None:
     """Write one mart in its reading order."""
-    df.orderBy(*order).write.mode("errorifexists").parquet(path)
+    df.orderBy(*sort_columns(order)).write.mode("errorifexists").parquet(path)
 
 
 def current_version(spark: SparkSession, lake: str) -> dict | None:
