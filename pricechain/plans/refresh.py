@@ -40,7 +40,8 @@ def refresh_and_publish(spark: SparkSession, root: str, lake: str, force: bool =
     landed = landing.land_releases(spark, root, lake)
     staleness = marts.mart_staleness(spark, lake, newest_landed(spark, lake, tables), force).collect()
     stale = [r["mart"] for r in staleness if r["stale"]]
-    outcome = {"landed": landed, "stale": stale, "published": False, "version": None, "failed_checks": []}
+    outcome = {"landed": landed, "stale": stale, "published": False, "version": None, "failed_checks": [],
+               "gate": None}
     if not stale:
         return outcome
     build = PriceBuild(spark, root, tables=tables, as_of=as_of)
@@ -53,22 +54,29 @@ def default_lake(spark: SparkSession, root: str) -> str:
     return f"{ModelStore(spark, root).folder}/lake"
 
 
+GATE_SCHEMA = "check string, violations bigint, severity string, failed boolean"
+
+
 def refresh_report(spark: SparkSession, root: str) -> DataFrame:
-    """Run the refresh into the default lake; report the published version's quality gate.
+    """Run the refresh into the default lake; report the quality gate of this run.
 
-    The report is read back from the lake: one row per check with the
-    version, or the gate of the last build when publication was blocked.
+    One row per check with the published version (null when the gate blocked
+    publication).  When nothing was stale, the gate of the published version
+    is read back from the lake.
     """
     lake = default_lake(spark, root)
     outcome = refresh_and_publish(spark, root, lake)
+    if outcome["gate"] is not None:
+        # The gate is one row per check, already computed by the run.
+        gate = spark.createDataFrame([tuple(r) for r in outcome["gate"]], GATE_SCHEMA)
+        return gate.withColumn("version", F.lit(outcome["version"]).cast("string")).withColumn(
+            "published", F.lit(outcome["published"]))
     version = marts.current_version(spark, lake)
     if version is not None:
         checks = spark.read.parquet(f"{marts.marts_root(lake)}/v={version['version']}/_checks")
-        return checks.withColumn("version", F.lit(version["version"])).withColumn(
-            "published", F.lit(True))
-    gate = PriceBuild(spark, root).quality_gate
-    return gate.withColumn("version", F.lit(None).cast("string")).withColumn(
-        "published", F.lit(outcome["published"]))
+        return checks.withColumn("version", F.lit(version["version"])).withColumn("published", F.lit(True))
+    return PriceBuild(spark, root).quality_gate.withColumn("version", F.lit(None).cast("string")).withColumn(
+        "published", F.lit(False))
 
 
 def staleness_report(spark: SparkSession, root: str) -> DataFrame:

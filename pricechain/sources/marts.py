@@ -89,7 +89,8 @@ def publish_if_valid(spark: SparkSession, marts: dict[str, DataFrame], gate: Dat
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     outcome = {"version": None if blocked else version, "published": not blocked,
-               "failed_checks": [r["check"] for r in gate_rows if r["failed"] and r["severity"] == "error"]}
+               "failed_checks": [r["check"] for r in gate_rows if r["failed"] and r["severity"] == "error"],
+               "gate": gate_rows}
     if blocked:
         return outcome
     folder = f"{marts_root(lake)}/v={version}"
