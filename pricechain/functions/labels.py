@@ -1,4 +1,4 @@
-"""Column functions for the office's place labels.
+"""SQL templates for the office's place labels.
 
 Place labels are indented with dots: none for the nation, two for a region,
 four for a province.  Farm-gate and wholesale labels may end in a footnote mark
@@ -8,41 +8,17 @@ lower-cased labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 #: Level of a place label by its number of leading dots.
 LEVEL_BY_DOTS = {0: "national", 2: "region", 4: "province"}
 
 
-def leading_dots(label: Column) -> Column:
-    return F.length(label) - F.length(F.regexp_replace(label, r"^\.+", ""))
-
-
-def strip_dots(label: Column) -> Column:
-    return F.regexp_replace(label, r"^\.+", "")
-
-
-def geo_level(label: Column) -> Column:
-    """national, region or province from the indentation; null otherwise."""
-    dots = leading_dots(label)
-    expr = None
-    for count, level in LEVEL_BY_DOTS.items():
-        expr = F.when(dots == count, level) if expr is None else expr.when(dots == count, level)
-    return expr
-
-
-def crosswalk_label(place: Column) -> Column:
-    """Join label of a farm-gate or wholesale place: footnote removed, trimmed, lower case."""
-    return F.lower(F.trim(F.regexp_replace(place, r"\s+\d+/\s*$", "")))
-
-
 def dots_sql(label: str) -> str:
     """SQL: the number of leading dots of a label column."""
     return f"(length({label}) - length(regexp_replace({label}, '^[.]+', '')))"
 
 
-#: SQL templates of the functions above, for use inside `selectExpr`.
+#: SQL templates for use inside `selectExpr`: strip the indentation, give the
+#: level by dot count, and make the crosswalk label (footnote removed, trimmed, lower case).
 STRIP_DOTS_SQL = "regexp_replace({label}, '^[.]+', '')"
 LEVEL_SQL = ("CASE " + " ".join(f"WHEN {dots_sql('{label}')} = {n} THEN '{level}'"
                                 for n, level in LEVEL_BY_DOTS.items()) + " END")

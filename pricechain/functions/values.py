@@ -12,16 +12,6 @@ RETAIL_NULL_TOKENS = ("", ".", "..")
 OTHER_NULL_TOKENS = ("", ".", "..", "...")
 
 
-def cell_value(cell: Column, null_tokens: tuple[str, ...]) -> Column:
-    """The cell as a double; missing tokens are null.
-
-    Any other non-number raises (ANSI cast), so a bad cell in a kept row fails
-    the job instead of silently becoming a gap.
-    """
-    return F.when(cell.isNull() | cell.isin(*null_tokens), F.lit(None).cast("double")).otherwise(
-        cell.cast("double"))
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, null when either side is null or the denominator is 0."""
     return F.try_divide(numerator, F.nullif(denominator, F.lit(0.0)))
@@ -48,6 +38,10 @@ def month_index(month: Column) -> Column:
 
 
 def cell_value_sql(cell: str, null_tokens: tuple[str, ...]) -> str:
-    """SQL form of `cell_value`."""
+    """SQL: the cell as a double; missing tokens are null.
+
+    Any other non-number raises (ANSI cast), so a bad cell in a kept row fails
+    the job instead of silently becoming a gap.
+    """
     tokens = ", ".join(f"'{t}'" for t in null_tokens)
     return f"CASE WHEN {cell} IS NULL OR {cell} IN ({tokens}) THEN CAST(NULL AS DOUBLE) ELSE CAST({cell} AS DOUBLE) END"

@@ -76,13 +76,6 @@ def deflate(df: DataFrame, index: DataFrame, values: dict[str, str], group: str
                          *[(F.col(src) / F.col("cpi") * 100).alias(dst) for dst, src in values.items()])
 
 
-def calendar_lag(df: DataFrame, keys: list[str], value: str, months: int, name: str) -> DataFrame:
-    """The value of the same series exactly `months` calendar months earlier (null across a gap)."""
-    index = F.year("month") * 12 + F.month("month")
-    frame = Window.partitionBy(*keys).orderBy(index).rangeBetween(-months, -months)
-    return df.withColumn(name, F.first(value, ignorenulls=True).over(frame))
-
-
 def rebase_series(shares: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Each item's national farm, wholesale and store price as a change from its own base-year mean.
 
