@@ -14,13 +14,15 @@ from pricechain.functions.values import OTHER_NULL_TOKENS, RETAIL_NULL_TOKENS, c
 from pricechain.sources.bodies import kept_bodies, wide_cells
 
 
-def stage_retail(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+def stage_retail(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFrame:
     """Retail panel: all place levels, the two newest releases per table, gaps kept.
 
+    `kept` optionally gives the kept bodies directly (e.g. from release
+    files); by default they are fetched from the payload table.
     Columns: table_id, snapshot_rank, geolocation, commodity, month,
     released_at, geo_level, price.
     """
-    cells = wide_cells(kept_bodies(payloads, catalog, ("retail",)), periods="month")
+    cells = wide_cells(kept or kept_bodies(payloads, catalog, ("retail",)), periods="month")
     return cells.selectExpr(
         "table_id", "snapshot_rank",
         f"{STRIP_DOTS_SQL.format(label='geolocation_cell')} AS geolocation",
@@ -43,7 +45,7 @@ _REGIONAL_COLUMNS = [
 ]
 
 
-def stage_farmgate(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+def stage_farmgate(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFrame:
     """Farm-gate panel of registered farm tables: national and region rows.
 
     Fish (species) bodies keep only their quarter columns, the others only
@@ -52,7 +54,8 @@ def stage_farmgate(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     Columns: table_id, snapshot_rank, released_at, geolocation, geo_label,
     geo_level, commodity, month, months_in_period, price.
     """
-    cells = wide_cells(kept_bodies(payloads, catalog, ("farmgate",)), periods="farm", keep_line=_NOT_PROVINCE)
+    cells = wide_cells(kept or kept_bodies(payloads, catalog, ("farmgate",)), periods="farm",
+                       keep_line=_NOT_PROVINCE)
     species = STRIP_DOTS_SQL.format(label="species_cell")
     return cells.selectExpr(
         *_REGIONAL_COLUMNS,
@@ -63,13 +66,14 @@ def stage_farmgate(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def stage_wholesale(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+def stage_wholesale(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFrame:
     """Wholesale panel of registered wholesale tables: national and region rows, months only.
 
     Columns: table_id, snapshot_rank, released_at, geolocation, geo_label,
     geo_level, commodity, month, price.
     """
-    cells = wide_cells(kept_bodies(payloads, catalog, ("wholesale",)), periods="month", keep_line=_NOT_PROVINCE)
+    cells = wide_cells(kept or kept_bodies(payloads, catalog, ("wholesale",)), periods="month",
+                       keep_line=_NOT_PROVINCE)
     return cells.selectExpr(
         *_REGIONAL_COLUMNS,
         "commodity_cell AS commodity",
@@ -78,13 +82,13 @@ def stage_wholesale(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def stage_cpi(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+def stage_cpi(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFrame:
     """Consumer price index per group and month from the newest release of each index table.
 
     Only cells with a value are kept.  Columns: commodity, month, table_id,
     released_at, geolocation, cpi.
     """
-    cells = wide_cells(kept_bodies(payloads, catalog, ("cpi",)), periods="mon")
+    cells = wide_cells(kept or kept_bodies(payloads, catalog, ("cpi",)), periods="mon")
     tokens = ", ".join(f"'{t}'" for t in OTHER_NULL_TOKENS)
     return cells.filter(f"cell IS NOT NULL AND cell NOT IN ({tokens})").selectExpr(
         "description_cell AS commodity",
