@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pricechain.operators import chain, conform, quality, revisions, seasonal, staging, summaries, timeseries
-from pricechain.sources import releases
+from pricechain.sources import landing, releases
 from pricechain.sources.models import ModelStore
 from pricechain.sources.tables import Tables
 
@@ -34,7 +34,8 @@ class PriceBuild:
     """All models of one build over the input tables under `root`."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None,
-                 as_of: dt.date | None = None, materialize: str = "table", store: ModelStore | None = None):
+                 as_of: dt.date | None = None, materialize: str = "table", store: ModelStore | None = None,
+                 lake: str | None = None):
         if materialize not in MATERIALIZE_MODES:
             raise ValueError(f"materialize must be one of {MATERIALIZE_MODES}")
         self.spark = spark
@@ -44,10 +45,22 @@ class PriceBuild:
         self.as_of = as_of
         self.materialize = materialize
         self._store = store
+        #: With a lake, releases come from its landed store: the catalog then
+        #: reads release metadata only, never the bodies, and only kept bodies
+        #: are fetched.  Without one, they are derived from the payload table.
+        self.lake = lake if lake and landing.read_landed(spark, lake) is not None else None
 
     @cached_property
     def store(self) -> ModelStore:
-        return self._store or ModelStore(self.spark, self.root)
+        extra = [landing.landed_path(self.lake)] if self.lake else []
+        return self._store or ModelStore(self.spark, self.root, extra_inputs=extra)
+
+    @cached_property
+    def payload_bodies(self) -> DataFrame:
+        """Where release bodies are read from: the landed store, or the payload table."""
+        if self.lake:
+            return landing.read_landed(self.spark, self.lake, with_content=True).select("payload_id", "content")
+        return self.t.release_payloads
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Materialize a model that several others read.
@@ -68,6 +81,8 @@ class PriceBuild:
 
     @cached_property
     def landed(self) -> DataFrame:
+        if self.lake:
+            return landing.read_landed(self.spark, self.lake)
         return releases.landed_releases(self.t.table_listing, self.t.release_payloads, self.t.source_tables)
 
     @cached_property
@@ -83,19 +98,19 @@ class PriceBuild:
     # -- staging ----------------------------------------------------------
     @cached_property
     def stage_retail(self) -> DataFrame:
-        return self.keep("stage_retail", lambda: staging.stage_retail(self.t.release_payloads, self.catalog))
+        return self.keep("stage_retail", lambda: staging.stage_retail(self.payload_bodies, self.catalog))
 
     @cached_property
     def stage_farmgate(self) -> DataFrame:
-        return self.keep("stage_farmgate", lambda: staging.stage_farmgate(self.t.release_payloads, self.catalog))
+        return self.keep("stage_farmgate", lambda: staging.stage_farmgate(self.payload_bodies, self.catalog))
 
     @cached_property
     def stage_wholesale(self) -> DataFrame:
-        return self.keep("stage_wholesale", lambda: staging.stage_wholesale(self.t.release_payloads, self.catalog))
+        return self.keep("stage_wholesale", lambda: staging.stage_wholesale(self.payload_bodies, self.catalog))
 
     @cached_property
     def stage_cpi(self) -> DataFrame:
-        return self.keep("stage_cpi", lambda: staging.stage_cpi(self.t.release_payloads, self.catalog))
+        return self.keep("stage_cpi", lambda: staging.stage_cpi(self.payload_bodies, self.catalog))
 
     # -- conforming -------------------------------------------------------
     @cached_property

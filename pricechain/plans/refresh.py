@@ -44,7 +44,7 @@ def refresh_and_publish(spark: SparkSession, root: str, lake: str, force: bool =
                "gate": None}
     if not stale:
         return outcome
-    build = PriceBuild(spark, root, tables=tables, as_of=as_of)
+    build = PriceBuild(spark, root, tables=tables, as_of=as_of, lake=lake)
     outcome.update(marts.publish_if_valid(spark, build.marts(), build.quality_gate, lake))
     return outcome
 

@@ -54,3 +54,14 @@ def test_gate_blocks_and_passes(spark, small_root):
     stale = {r.mart: r.reason for r in marts.mart_staleness(
         spark, lake, spark.createDataFrame([(None,)], "newest_release timestamp_ntz")).collect()}
     assert set(stale.values()) == {None}
+
+
+def test_build_from_landed_store_matches_build_from_payloads(spark, small_root):
+    lake = tempfile.mkdtemp(prefix="run-lake-build-")
+    landing.land_releases(spark, small_root, lake)
+    from_store = PriceBuild(spark, small_root, lake=lake)
+    assert from_store.lake == lake
+    plain = PriceBuild(spark, small_root)
+    a, b = from_store.farmer_share_monthly, plain.farmer_share_monthly
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
