@@ -10,4 +10,6 @@ def load(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
     if "__INGEST_RELEASES__" in text:
         text = text.replace("__INGEST_RELEASES__", load("ingest_releases"))
+    if "__VALIDATE_PAYLOADS__" in text:
+        text = text.replace("__VALIDATE_PAYLOADS__", load("validate_payloads"))
     return text

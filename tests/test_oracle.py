@@ -14,6 +14,7 @@ ORACLES = {
     "validate_payloads": (jobs.validate_payloads, lambda: source_sql.load("validate_payloads")),
     "ingest_releases": (jobs.ingest_releases, lambda: source_sql.load("ingest_releases")),
     "snapshot_catalog": (jobs.snapshot_catalog, lambda: source_sql.load("snapshot_catalog")),
+    "new_releases": (jobs.new_releases, lambda: source_sql.load("new_releases")),
     "fines_total": (jobs.fines_total, lambda: summary_sql.load("fines_total")),
     "claims_for_items": (jobs.claims_for_items, lambda: summary_sql.load("claims_for_items")),
 }
