@@ -326,7 +326,10 @@ def expected_farmer_share(farm: DataFrame, basket: DataFrame) -> DataFrame:
     """
     keys = ["geo_code", "staple"]
     lengths = farm.select("months_in_period").distinct()
-    retail = basket.filter(F.col("geo_code").isNotNull()).select(*keys, F.col("month").alias("_rm"), "price")
+    # Only series that have farm rows can form a share: drop the rest before expanding.
+    retail = (basket.filter(F.col("geo_code").isNotNull())
+              .join(farm.select(*keys).distinct(), keys, "left_semi")
+              .select(*keys, F.col("month").alias("_rm"), "price"))
     # Each retail month belongs to the periods starting 0 .. length-1 months before it.
     starts = attach(retail, F.broadcast(lengths)).withColumn(
         "_back", F.explode(F.sequence(F.lit(0), F.col("months_in_period") - 1)))
