@@ -67,3 +67,42 @@ def test_gate_blocks_only_on_errors(spark):
     assert gate["publish"].violations == 0 and not gate["publish"].failed
     gate = {r.check: r for r in quality.quality_gate({"check_unique_keys": one}).collect()}
     assert gate["publish"].failed
+
+
+def test_spot_values_tolerances_and_repeats(spark):
+    conformed = spark.createDataFrame([("G", "RICE", D(2020, 1, 1), 10.004), ("G", "CORN", D(2020, 1, 1), 5.0)],
+                                      "geo_code string, commodity string, month date, price double")
+    farm = spark.createDataFrame([("F1", 1, "calyra", "Corn", D(2020, 1, 1), 7.0)],
+                                 "table_id string, snapshot_rank int, geo_label string, commodity string, "
+                                 "month date, price double")
+    whole = spark.createDataFrame([], "table_id string, snapshot_rank int, geo_label string, commodity string, "
+                                      "month date, price double")
+    cpi = spark.createDataFrame([("0 - ALL ITEMS", D(2020, 1, 1), "C1", 100.0)],
+                                "commodity string, month date, table_id string, cpi double")
+    labels = spark.createDataFrame([("calyra", "N")], "label string, geo_code string")
+    geos = spark.createDataFrame([("N", "national")], "geo_code string, geo_level string")
+    spots = spark.createDataFrame([
+        ("retail", None, "G", "RICE", D(2020, 1, 1), 10.0),        # within 0.005: fine
+        ("retail", None, "G", "CORN", D(2020, 1, 1), 5.1),         # differs: reported
+        ("retail", None, "G", "CORN", D(2020, 1, 1), 5.1),         # repeated: reported again
+        ("farmgate", "F1", "N", "Corn", D(2020, 1, 1), 7.0),       # matches through the crosswalk
+        ("farmgate", "F2", "N", "Corn", D(2020, 1, 1), 7.0),       # other table: absent
+        ("cpi", "C1", "N", "0 - ALL ITEMS", D(2020, 1, 1), 100.0000001),  # over 1e-9: reported
+    ], "source string, table_id string, geo_code string, commodity string, month date, price double")
+    got = sorted((r.source, r.table_id, r.commodity, r.actual)
+                 for r in quality.check_spot_values(spots, conformed, farm, whole, cpi, labels, geos).collect())
+    assert got == [("cpi", "C1", "0 - ALL ITEMS", 100.0), ("farmgate", "F2", "Corn", None),
+                   ("retail", None, "CORN", 5.0), ("retail", None, "CORN", 5.0)]
+
+
+def test_split_adds_up_finds_planted_errors(spark):
+    shares = spark.createDataFrame([
+        (D(2020, 1, 1), "G", "Rice", 1, 10.0, 20.0, 40.0, 10.0, 20.0, 30.0),   # consistent
+        (D(2020, 2, 1), "G", "Rice", 1, 10.0, 21.0, 40.0, 11.0, 19.0, 30.0),   # wholesale differs
+        (D(2020, 3, 1), "G", "Rice", 1, 10.0, 20.0, 40.0, 10.0, 25.0, 30.0),   # cuts do not sum
+    ], "month date, geo_code string, staple string, months_in_period int, farmgate_equivalent double, "
+       "wholesale_price double, retail_price double, trader_cut double, store_cut double, peso_gap double")
+    wholesale = spark.createDataFrame([(D(2020, m, 1), "G", "Rice", 20.0) for m in (1, 2, 3)],
+                                      "month date, geo_code string, staple string, wholesale_price double")
+    got = sorted((str(r.month), r.problem) for r in quality.check_split_adds_up(shares, wholesale).collect())
+    assert got == [("2020-02-01", "wholesale"), ("2020-03-01", "sum")]
