@@ -359,13 +359,19 @@ def expected_pass_through(shares: DataFrame, index: DataFrame, threshold: float
     moved = real.select("staple", "farm", "store", F.first("farm").over(year_back).alias("_f0"),
                         F.first("store").over(year_back).alias("_s0")).filter(F.col("_f0").isNotNull())
     farm_change = change(F.col("farm"), F.col("_f0"))
-    tagged = moved.select("staple", (F.col("farm") - F.col("_f0")).alias("fm"), (F.col("store") - F.col("_s0")).alias("sm"),
-                          F.when(farm_change > threshold, "up").when(farm_change < -threshold, "down").alias("d"))
+    direction = F.when(farm_change > threshold, "up").when(farm_change < -threshold, "down")
+    tagged = moved.select("staple", (F.col("farm") - F.col("_f0")).alias("fm"),
+                          (F.col("store") - F.col("_s0")).alias("sm"), direction.alias("d"))
+
+    def months(d):
+        return F.sum(F.when(F.col("d") == d, 1).otherwise(0)).cast("bigint")
+
+    def passed(d):
+        return ratio(F.sum(F.when(F.col("d") == d, F.col("sm"))), F.sum(F.when(F.col("d") == d, F.col("fm"))))
+
     return tagged.filter(F.col("d").isNotNull()).groupBy("staple").agg(
-        F.sum(F.when(F.col("d") == "up", 1).otherwise(0)).cast("bigint").alias("up_months"),
-        ratio(F.sum(F.when(F.col("d") == "up", F.col("sm"))), F.sum(F.when(F.col("d") == "up", F.col("fm")))).alias("up_pass_through"),
-        F.sum(F.when(F.col("d") == "down", 1).otherwise(0)).cast("bigint").alias("down_months"),
-        ratio(F.sum(F.when(F.col("d") == "down", F.col("sm"))), F.sum(F.when(F.col("d") == "down", F.col("fm")))).alias("down_pass_through"))
+        months("up").alias("up_months"), passed("up").alias("up_pass_through"),
+        months("down").alias("down_months"), passed("down").alias("down_pass_through"))
 
 
 def reconcile_pass_through(verdicts: DataFrame, expected: DataFrame) -> DataFrame:
@@ -393,15 +399,19 @@ def expected_growth(shares: DataFrame, change_only: DataFrame, index: DataFrame,
     unlike = change_only.select("staple", "month", "farm", "store")
     rows = attach(share_rows.unionByName(unlike), window)
 
+    def in_range(start, end):
+        return (F.col("month") >= F.col(start)) & (F.col("month") <= F.col(end))
+
     def window_means(start, end, suffix):
-        picked = rows.filter((F.col("month") >= F.col(start)) & (F.col("month") <= F.col(end)))
-        return picked.groupBy("staple").agg(F.avg("farm").alias(f"farm_{suffix}"), F.avg("store").alias(f"store_{suffix}"))
+        picked = rows.filter(in_range(start, end))
+        return picked.groupBy("staple").agg(F.avg("farm").alias(f"farm_{suffix}"),
+                                            F.avg("store").alias(f"store_{suffix}"))
 
     then = window_means("then_start", "then_end", "then")
     now = window_means("now_start", "now_end", "now")
     cpi = attach(index.filter(F.col("commodity") == chain.ALL_ITEMS), window)
-    cpi_change = cpi.agg(change(F.avg(F.when((F.col("month") >= F.col("now_start")) & (F.col("month") <= F.col("now_end")), F.col("cpi"))),
-                                F.avg(F.when((F.col("month") >= F.col("then_start")) & (F.col("month") <= F.col("then_end")), F.col("cpi")))).alias("cpi_change"))
+    cpi_change = cpi.agg(change(F.avg(F.when(in_range("now_start", "now_end"), F.col("cpi"))),
+                                F.avg(F.when(in_range("then_start", "then_end"), F.col("cpi")))).alias("cpi_change"))
     both = then.join(now, "staple").filter(F.col("farm_then").isNotNull() & F.col("store_then").isNotNull()
                                            & F.col("farm_now").isNotNull() & F.col("store_now").isNotNull())
     return attach(both, cpi_change).select(
