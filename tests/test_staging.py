@@ -144,3 +144,8 @@ def test_retail_panel_matches_a_plain_parse(spark, small_root):
                   for r in build.stage_retail.collect()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_a_kind_without_releases_gives_an_empty_panel(spark):
+    payloads, catalog = _fixture(spark)
+    assert staging.stage_wholesale(payloads, catalog).count() == 0
