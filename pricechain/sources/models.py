@@ -14,6 +14,7 @@ never read stale tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -70,8 +71,21 @@ class ModelStore:
         self.folder = f"{(base or checkpoint_dir(spark)).rstrip('/')}/models/{digest.hexdigest()[:20]}"
 
     def materialize(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Write the model `name` once (unless already written) and read it back."""
-        path = f"{self.folder}/{name}"
-        if not path_exists(self.spark, f"{path}/{_SUCCESS}"):
-            build().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """Write the model `name` once (unless already written) and read it back.
+
+        Each write goes to a fresh attempt folder and nothing is ever deleted:
+        an attempt stopped half-way has no `_SUCCESS` marker and is ignored,
+        and readers take the first completed attempt.
+        """
+        done = self._completed(name)
+        if done is None:
+            done = f"{self.folder}/{name}/attempt={uuid.uuid4().hex}"
+            build().write.mode("errorifexists").parquet(done)
+        return self.spark.read.parquet(done)
+
+    def _completed(self, name: str) -> str | None:
+        fs, pattern = _hadoop_fs(self.spark, f"{self.folder}/{name}/attempt=*/{_SUCCESS}")
+        found = fs.globStatus(pattern)
+        if not found:
+            return None
+        return sorted(status.getPath().getParent().toString() for status in found)[0]
