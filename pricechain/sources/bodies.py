@@ -90,7 +90,8 @@ PERIOD_DESCRIPTOR_SQL = f"""named_struct(
 #: bodies are published by quarter, all other farm bodies by month.
 PERIOD_FILTERS = {
     "month": "d.style = 'month'",
-    "mon": "d.style = 'mon'",
+    # `May` is both the full and the short name: in an index body it is a short one.
+    "mon": "d.style = 'mon' OR d.name RLIKE '^[0-9]{4} May$'",
     "farm": "CASE WHEN species_at >= 0 THEN d.style = 'quarter' ELSE d.style = 'month' END",
 }
 

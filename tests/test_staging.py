@@ -49,8 +49,8 @@ FISH = _body([
 ])
 
 INDEX = _body([
-    '"Geolocation","Commodity Description","2018 Jan","2018 Feb","2018 Ave"',
-    '"CALYRA","0 - ALL ITEMS",100.00,...,100.00',
+    '"Geolocation","Commodity Description","2018 Jan","2018 Feb","2018 May","2018 Ave"',
+    '"CALYRA","0 - ALL ITEMS",100.00,...,101.00,100.00',
 ])
 
 
@@ -104,8 +104,8 @@ def test_farmgate_by_name_drops_provinces_and_reads_quarters(spark):
 def test_index_keeps_only_values(spark):
     payloads, catalog = _fixture(spark)
     rows = staging.stage_cpi(payloads, catalog).collect()
-    assert [(r.commodity, str(r.month), r.cpi, r.geolocation) for r in rows] == [
-        ("0 - ALL ITEMS", "2018-01-01", 100.0, "CALYRA")]
+    assert sorted((r.commodity, str(r.month), r.cpi, r.geolocation) for r in rows) == [
+        ("0 - ALL ITEMS", "2018-01-01", 100.0, "CALYRA"), ("0 - ALL ITEMS", "2018-05-01", 101.0, "CALYRA")]
 
 
 MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September",
