@@ -8,8 +8,10 @@ propose pairs; a link always rests on both full sets.
    cut into bands. Equal sets are one class, so copies cost one row each.
 2. Classes that share a band are candidates. Each is compared with the
    smallest document it shares a band with, which joins most groups.
-3. In bands that still hold several groups, classes of different groups are
-   compared by signature, block by block, and on full sets if that is close.
+3. In bands that still hold several groups, signatures are compared block by
+   block. Each class is checked against the likeliest centre of its group, again
+   and again while that joins groups. What is still apart then, and close by
+   signature, is compared in full.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pricechain.llm.blocks import block_pairs
 from pricechain.llm.components import components
-from pricechain.llm.store import map_batches, written
+from pricechain.llm.store import map_batches, small_side, written
 from pricechain.llm.words import Words, mix, window_hashes
 
 SLOTS = 128
@@ -128,14 +130,10 @@ def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(left) + len(right) - shared) and shared > 0
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose full sets are alike. Texts move, being smaller than their sets."""
-    pairs = written(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-    texts = written(texts.join(needed, "id"), "texts")
-    both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike. `texts` has id and text; texts move, being smaller than their sets."""
+    both = (texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(small_side(pairs), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,22 +145,30 @@ def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
     return both.mapInArrow(run, "a long, b long")
 
 
-def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups in one band whose signatures are close. `members`: band, id, part (the group so far), signature."""
+def _close_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs of different groups in one band whose signatures are close. `members`: band, id, part (the group so far), signature.
+
+    Unless `every` pair is asked for, each class is paired with one only: of
+    those close to it, the one that most others are alike to by signature. The
+    text that many copies were made from is such a one.
+    """
     least = percent / 100 - SLACK
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
         ids, parts, block = (table.column(c).to_numpy() for c in ("id", "part", "block"))
         codes = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-        left = np.flatnonzero(block == key[1].as_py())
-        right = np.flatnonzero(block == key[2].as_py())
-        found: list[np.ndarray] = []
-        for i in left:
-            others = right[(ids[right] > ids[i]) | (key[1].as_py() != key[2].as_py())]
-            others = others[parts[others] != parts[i]]
-            near = others[(codes[others] == codes[i]).mean(axis=1) >= least]
-            found.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+        left, right = (np.flatnonzero(block == side.as_py()) for side in key[1:])
+        same = np.stack([(codes[right] == codes[i]).mean(axis=1) for i in left])
+        same[ids[left][:, None] == ids[right]] = 0
+        close = (same >= least) & (parts[left][:, None] != parts[right])
+        if every:
+            a, b = np.nonzero(close)
+        else:
+            liked = [(same >= percent / 100).sum(axis=axis) + 1 for axis in (0, 1)]
+            i, j = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+            a = np.concatenate([i, (close[:, j] * liked[1][:, None]).argmax(axis=0)])
+            b = np.concatenate([(close[i] * liked[0]).argmax(axis=1), j])
+        a, b = ids[left[a]], ids[right[b]]
         return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
 
     return block_pairs(members, ["band"], "id").groupBy("band", "low", "high").applyInArrow(meet, "a long, b long").distinct()
@@ -187,19 +193,26 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     heads = written(known.join(classes, "digest").where("doc_id = id").dropDuplicates(["digest"]).select("id", "bands", "signature"), "heads")
 
     banded = heads.select("id", F.explode("bands").alias("band"))
-    shared = written(banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "bands")
-    stars = banded.join(shared, "band").where("id != first").groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a"))
-    links = written(_verified(stars.select("a", "b"), documents, size, percent), "links")
-    groups = components(links)
-
-    named = heads.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "bands", "signature", F.coalesce("component", "id").alias("part"))
-    members = named.select("id", "part", "signature", F.explode("bands").alias("band")).join(shared.select("band"), "band")
-    mixed = members.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("band")
-    close = written(_close_pairs(members.join(mixed, "band").select("band", "id", "part", "signature"), percent).join(
-        stars.select("a", "b"), ["a", "b"], "left_anti"), "close")
-    if not close.isEmpty():
-        links = links.unionByName(written(_verified(close, documents, size, percent), "links"))
+    shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = written(banded.join(small_side(written(shared, "bands")), "band"), "members")
+    needed = written(members.select("id").distinct(), "needed")
+    texts = written(documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+                    .join(small_side(needed), "id"), "texts")
+
+    tried = written(members.where("id != first").groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a")).select("a", "b"), "pairs")
+    links = written(_verified(tried, texts, size, percent), "links")
+    every = False
+    while True:
+        part = components(links).withColumnRenamed("node", "id")
+        named = written(members.select("id", "band").join(part, "id", "left").select("id", "band", F.coalesce("component", "id").alias("part")), "parts")
+        mixed = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("band")
+        open_members = written(named.join(mixed, "band"), "open").join(heads.select("id", "signature"), "id")
+        pairs = written(_close_pairs(open_members, percent, every).join(tried, ["a", "b"], "left_anti"), "pairs")
+        more = written(_verified(pairs, texts, size, percent), "links")
+        links, tried = links.unionByName(more), tried.unionByName(pairs)
+        if every:
+            break
+        every = more.isEmpty()
 
     final = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return rows.join(final, "doc_id", "left").select(

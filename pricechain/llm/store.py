@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pricechain.session import checkpoint_dir
@@ -41,3 +42,11 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
                 yield out
 
     return df.mapInArrow(run, schema)
+
+
+MOST_BROADCAST = 2_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """Has a table of numbers sent to every executor where its counted rows are few enough, and joined by sorting otherwise."""
+    return F.broadcast(df) if df.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else df.hint("merge")
