@@ -145,35 +145,59 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.mapInArrow(run, "a long, b long")
 
 
-def _close_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs of different groups in one band whose signatures are close. `members`: band, id, part (the group so far), signature.
+def _blocks(key: tuple, table: pa.Table, percent: int) -> tuple[np.ndarray, ...]:
+    """The rows of two meeting blocks; the shares of signature slots in which they agree; which pairs are close and of different groups."""
+    ids, parts, block = (table.column(c).to_numpy() for c in ("id", "part", "block"))
+    codes = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+    left, right = (np.flatnonzero(block == side.as_py()) for side in key[1:])
+    same = np.stack([(codes[right] == codes[i]).mean(axis=1) for i in left])
+    same[ids[left][:, None] == ids[right]] = 0
+    return left, right, same, (same >= percent / 100 - SLACK) & (parts[left][:, None] != parts[right])
 
-    Unless `every` pair is asked for, each class is paired with one only: of
-    those close to it, the one that most others are alike to by signature. The
-    text that many copies were made from is such a one.
+
+def _likely_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs each class of a band with one of another group that is close to it: the one most others are alike to by signature.
+
+    The text that many copies were made from is such a one. `members`: band, id, part (the group so far), signature.
     """
-    least = percent / 100 - SLACK
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
-        ids, parts, block = (table.column(c).to_numpy() for c in ("id", "part", "block"))
-        codes = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-        left, right = (np.flatnonzero(block == side.as_py()) for side in key[1:])
-        same = np.stack([(codes[right] == codes[i]).mean(axis=1) for i in left])
-        same[ids[left][:, None] == ids[right]] = 0
-        close = (same >= least) & (parts[left][:, None] != parts[right])
-        if every:
-            a, b = np.nonzero(close)
-        else:
-            liked = [(same >= percent / 100).sum(axis=axis) + 1 for axis in (0, 1)]
-            i, j = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-            a = np.concatenate([i, (close[:, j] * liked[1][:, None]).argmax(axis=0)])
-            b = np.concatenate([(close[i] * liked[0]).argmax(axis=1), j])
+        left, right, same, close = _blocks(key, table, percent)
+        liked = [(same >= percent / 100).sum(axis=axis) + 1 for axis in (0, 1)]
+        i, j = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        a = np.concatenate([i, (close[:, j] * liked[1][:, None]).argmax(axis=0)])
+        b = np.concatenate([(close[i] * liked[0]).argmax(axis=1), j])
+        ids = table.column("id").to_numpy()
         a, b = ids[left[a]], ids[right[b]]
         return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
 
     return block_pairs(members, ["band"], "id").groupBy("band", "low", "high").applyInArrow(meet, "a long, b long").distinct()
 
 
+def _remaining_links(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """All links between different groups of a band. `members` has text and bands too.
+
+    Close pairs are compared on full sets where their blocks meet, so none is
+    written out but for those that link. Of the bands that two classes share,
+    the first one in their lists compares them.
+    """
+
+    def meet(key: tuple, table: pa.Table) -> pa.Table:
+        left, right, _, close = _blocks(key, table, percent)
+        ids, texts = table.column("id").to_numpy(), table.column("text")
+        bands = np.array(table.column("bands").to_pylist(), dtype=np.int64)
+        full = lru_cache(maxsize=None)(lambda row: shingle_set(texts[row].as_py(), size))
+        found: list[list[int]] = [[], []]
+        for i, j in zip(*(side.tolist() for side in np.nonzero(close)), strict=True):
+            i, j = int(left[i]), int(right[j])
+            if (key[1] != key[2] or i < j) and bands[i][(bands[i] == bands[j]).argmax()] == key[0].as_py() and alike(full(i), full(j), percent):
+                found[0].append(int(ids[i]))
+                found[1].append(int(ids[j]))
+        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+    return block_pairs(members, ["band"], "id", 256).groupBy("band", "low", "high").applyInArrow(meet, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Groups of near-duplicate documents.
 
@@ -201,18 +225,18 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
 
     tried = written(members.where("id != first").groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a")).select("a", "b"), "pairs")
     links = written(_verified(tried, texts, size, percent), "links")
-    every = False
     while True:
         part = components(links).withColumnRenamed("node", "id")
         named = written(members.select("id", "band").join(part, "id", "left").select("id", "band", F.coalesce("component", "id").alias("part")), "parts")
         mixed = named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("band")
-        open_members = written(named.join(mixed, "band"), "open").join(heads.select("id", "signature"), "id")
-        pairs = written(_close_pairs(open_members, percent, every).join(tried, ["a", "b"], "left_anti"), "pairs")
+        apart = written(named.join(mixed, "band"), "apart")
+        pairs = written(_likely_pairs(apart.join(heads.select("id", "signature"), "id"), percent).join(tried, ["a", "b"], "left_anti"), "pairs")
         more = written(_verified(pairs, texts, size, percent), "links")
-        links, tried = links.unionByName(more), tried.unionByName(pairs)
-        if every:
+        if more.isEmpty():
             break
-        every = more.isEmpty()
+        links, tried = links.unionByName(more), tried.unionByName(pairs)
+    rest = apart.join(heads.select("id", "signature", "bands"), "id").join(texts, "id")
+    links = links.unionByName(written(_remaining_links(rest, size, percent), "links"))
 
     final = components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return rows.join(final, "doc_id", "left").select(
