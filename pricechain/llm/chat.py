@@ -15,7 +15,7 @@ from pricechain.llm.store import written
 
 OPEN, BODY, CLOSE = "<|turn|>", "<|text|>", "<|end|>"
 # What may follow the opening bracket of a control string of common chat templates: <|...|>, <s>, </s>, [INST], [/INST], <<SYS>>, <</SYS>>.
-_CONTROL = r"(?=\||/?s>|/?INST\]|<?/?SYS>>)"
+_CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 
 
 def escape(text: Column) -> Column:

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -39,14 +40,15 @@ WIDTHS = 60 // COUNTS
 ESCAPE = (1 << 20) - 1
 STRIDE = 64
 BLOCK_IDS = 1 << 16
-MOST_CHUNKS = 800_000
+MOST_CHUNKS = 1_000_000
+_BITS = np.repeat(np.arange(21, dtype=np.uint8), np.diff([0, 1, *(2 << np.arange(20))]))  # how many bits each number below 2**20 has
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simple-8b words for ids, and the escaped ids."""
     escapes = ids[ids >= ESCAPE]
     values = np.concatenate([np.minimum(ids, ESCAPE), np.zeros(60, ids.dtype)]).astype(np.uint64)
-    bits = np.searchsorted(1 << np.arange(21), values, side="right").astype(np.uint8)
+    bits = _BITS[values]
     widest = {1: bits}  # the widest of the next n ids
     for count in range(2, 61):
         if count in (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60):
@@ -143,13 +145,13 @@ class ChunkEncoder(dict):
         letters = chunk.rstrip(".,")
         if len(letters) < len(chunk) and letters.isalpha():
             ids = self[letters] + self[chunk[len(letters):]]
-        elif chunk.isalpha() and max(chunk) < "İ":
-            low = unicodedata.normalize("NFC", chunk).lower()
+        elif chunk.isalpha() and (chunk.isascii() or max(chunk) < "İ"):
+            low = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).lower()
             if low != chunk:
                 ids = self[low]
             else:
                 mapped = low if low.isascii() else low.encode("utf-8").decode("latin-1").translate(_STANDS_FOR)
-                ids = np.array([token.id for token in self.model.tokenize(mapped)], dtype="<u4").tobytes()
+                ids = array("I", [token.id for token in self.model.tokenize(mapped)]).tobytes()
         else:
             ids = self._whole(chunk)
         if len(chunk) < 64:
