@@ -46,7 +46,9 @@ def basket_prices(conformed: DataFrame, staples: DataFrame, geolocations: DataFr
     rows = (conformed.join(items, "commodity")
             .join(regions, "geo_code", "left")
             .withColumn("_m", month_index(F.col("month"))))
-    series = Window.partitionBy("geo_code", "staple").orderBy("_m")
+    # Places without a code have no earlier prices; they are spread out instead of meeting in one partition per item.
+    uncoded = F.when(F.col("geo_code").isNull(), F.xxhash64("geolocation", "month"))
+    series = Window.partitionBy("geo_code", "staple", uncoded).orderBy("_m")
     month_ago = F.first("price", ignorenulls=True).over(series.rangeBetween(-1, -1))
     year_ago = F.first("price", ignorenulls=True).over(series.rangeBetween(-12, -12))
     same_month = Window.partitionBy("staple", "month")

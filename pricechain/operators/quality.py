@@ -197,7 +197,7 @@ def check_geography_complete(source_tables: DataFrame, geolocations: DataFrame,
     """
     tables = source_tables.filter(F.col("kind") == "retail").select("table_id").distinct()
     places = geolocations.select("geo_code", "geolocation", F.lower("geolocation").alias("_l"))
-    grid = tables.crossJoin(F.broadcast(places))
+    grid = tables.crossJoin(places)
     present = _latest(stage_retail).select("table_id", F.lower("geolocation").alias("_l")).distinct()
     return grid.join(present, ["table_id", "_l"], "left_anti").select("table_id", "geo_code", "geolocation")
 
@@ -209,7 +209,7 @@ def check_basket_complete(conformed: DataFrame, staples: DataFrame, basket: Data
     """
     months = conformed.filter(F.col("geo_level") == "national").select("month").distinct()
     items = staples.select("staple").distinct()
-    grid = months.crossJoin(F.broadcast(items))
+    grid = months.crossJoin(items)
     have = basket.filter(F.col("geo_level") == "national").select("month", "staple")
     return check_missing(grid, have, ["month", "staple"]).select("month", "staple")
 
@@ -300,6 +300,9 @@ def check_spot_values(spots: DataFrame, conformed: DataFrame, stage_farmgate: Da
            .select(F.lit("cpi").alias("source"), F.col("table_id").alias("_tid"), "geo_code", "commodity",
                    "month", F.col("cpi").alias("_v")))
     values = retail.unionByName(farm).unionByName(whole).unionByName(cpi).filter(F.col("_v").isNotNull())
+    # The few spot rows pick their cells out of the panels first.
+    asked = ["source", "geo_code", "commodity", "month"]
+    values = values.join(spots.select(*asked).distinct(), asked, "left_semi")
     joined = spot.join(values.withColumnRenamed("source", "_src").withColumnRenamed("geo_code", "_geo")
                        .withColumnRenamed("commodity", "_com").withColumnRenamed("month", "_mon"),
                        (spot["source"] == F.col("_src")) & (spot["geo_code"] == F.col("_geo"))
@@ -462,14 +465,14 @@ def check_split_adds_up(shares: DataFrame, wholesale: DataFrame) -> DataFrame:
     keys = ["geo_code", "staple"]
     idx = F.year("month") * 12 + F.month("month")
     series = Window.partitionBy(*keys).orderBy(idx)
-    expected = None
-    for length in (1, 3):
+    expected = wholesale.select(*keys, "month", F.lit(1).alias("months_in_period"), F.lit(None).cast("double").alias("_expected")).limit(0)
+    for length in [row[0] for row in shares.select("months_in_period").distinct().collect() if row[0]]:
         frame = series.rangeBetween(0, length - 1)
         part = wholesale.select(*keys, "month", F.lit(length).alias("months_in_period"),
                                 F.avg("wholesale_price").over(frame).alias("_expected"),
                                 F.count("*").over(frame).alias("_n"))
         part = part.filter(F.col("_n") == length).drop("_n")
-        expected = part if expected is None else expected.unionByName(part)
+        expected = expected.unionByName(part)
     # A wholesale month repeated within a release would be averaged twice; keep one value per period.
     expected = expected.groupBy(*keys, "month", "months_in_period").agg(F.first("_expected").alias("_expected"))
     rows = shares.filter(F.col("wholesale_price").isNotNull()).join(

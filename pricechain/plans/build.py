@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricechain.operators import chain, conform, quality, revisions, seasonal, staging, summaries, timeseries
 from pricechain.sources import landing, releases
+from pricechain.sources.marts import MART_ORDER, sort_columns
 from pricechain.sources.models import ModelStore
 from pricechain.sources.tables import Tables
 
@@ -66,10 +67,11 @@ class PriceBuild:
         """Materialize a model that several others read.
 
         `build` makes the model's plan; it is not even called when the model
-        store already holds the table.
+        store already holds the table. Marts are written in their reading order.
         """
         if self.materialize == "table":
-            return self.store.materialize(name, build)
+            order = MART_ORDER.get("growth_since_2018" if name == "growth_since_base" else name)
+            return self.store.materialize(name, (lambda: build().orderBy(*sort_columns(order))) if order else build)
         if self.materialize == "persist":
             return build().persist(StorageLevel.MEMORY_AND_DISK)
         return build()

@@ -29,8 +29,9 @@ def validate_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_releases(spark: SparkSession, root: str) -> DataFrame:
-    """The releases the landing job stores: one per listed release with an accepted body."""
-    return _cols(_build(spark, root).landed, "table_id", "updated", "released_at", "path", "payload_id",
+    """Land every listed release with an accepted body in the lasting store, and return what it holds."""
+    from pricechain.plans.refresh import ingest_report
+    return _cols(ingest_report(spark, root), "table_id", "updated", "released_at", "path", "payload_id",
                  "fetched_at", "n_bytes")
 
 

@@ -12,7 +12,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 from pricechain.plans.build import PriceBuild
 from pricechain.session import checkpoint_dir
 from pricechain.sources import landing, marts, releases
-from pricechain.sources.models import ModelStore
 from pricechain.sources.tables import Tables
 from pricechain.streaming.landing import run_landing_stream
 
 
 def newest_landed(spark: SparkSession, lake: str, tables: Tables) -> DataFrame:
     """One row: the latest landing time of the landed store (or of what would be landed)."""
-    stored = landing.read_landed(spark, lake)
-    source = stored if stored is not None else releases.landed_releases(
-        tables.table_listing, tables.release_payloads, tables.source_tables)
+    stored = landing.read_landed(spark, lake, with_content=True)
+    if stored is not None:
+        return stored.agg(F.max("landed_at").alias("newest_release"))
+    source = releases.landed_releases(tables.table_listing, tables.release_payloads, tables.source_tables)
     return source.agg(F.max("fetched_at").alias("newest_release"))
 
 
@@ -50,8 +50,16 @@ def refresh_and_publish(spark: SparkSession, root: str, lake: str, force: bool =
 
 
 def default_lake(spark: SparkSession, root: str) -> str:
-    """The lake of the named jobs: beside the model store of these inputs, in the checkpoint folder."""
-    return f"{ModelStore(spark, root).folder}/lake"
+    """The lasting lake of the named jobs: in the checkpoint folder, named by the input folder's path alone."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/lakes/{hashlib.sha1(root.rstrip('/').encode('utf-8')).hexdigest()[:20]}"
+
+
+def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Land new releases in the default lake, quarantine rejected payloads, and read the landed store back."""
+    lake = default_lake(spark, root)
+    landing.land_releases(spark, root, lake)
+    stored = landing.read_landed(spark, lake)
+    return spark.createDataFrame([], releases_schema()) if stored is None else stored
 
 
 GATE_SCHEMA = "check string, violations bigint, severity string, failed boolean"
@@ -106,12 +114,15 @@ def lake_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_landing_report(spark: SparkSession, root: str) -> DataFrame:
-    """Land the payload table through the incremental stream into a fresh lake and read the store back."""
-    work = f"{checkpoint_dir(spark).rstrip('/')}/stream-landing/{uuid.uuid4().hex}"
+    """Land the payload table through the incremental stream into the default lake and read the store back.
+
+    The stream's checkpoint lies beside the lake, so a later call reads new files only.
+    """
+    lake = default_lake(spark, root)
     tables = Tables(spark, root)
     run_landing_stream(spark, f"{root.rstrip('/')}/release_payloads*.parquet", tables.table_listing,
-                       tables.source_tables, f"{work}/lake", f"{work}/checkpoint")
-    stored = landing.read_landed(spark, f"{work}/lake")
+                       tables.source_tables, lake, f"{lake}/stream")
+    stored = landing.read_landed(spark, lake)
     if stored is None:
         return spark.createDataFrame([], releases_schema())
     return stored

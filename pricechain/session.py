@@ -20,7 +20,7 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "pricechain", extra: dict | None = None,
                   driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the library's settings.
@@ -31,7 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     conf = dict(DEFAULT_CONF)
     if driver_memory:
         conf["spark.driver.memory"] = driver_memory
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -43,8 +44,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
 
-    Only when the session names none (a local test run) a fresh private folder
-    is made and registered, so lineage can still be cut with `checkpoint()`.
+    Only a local session that names none gets a fresh private folder; on a
+    cluster that would be a different folder on every machine, so it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -54,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="pricechain-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local

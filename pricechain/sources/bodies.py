@@ -100,8 +100,7 @@ def kept_bodies(payloads: DataFrame, catalog: DataFrame, kinds: tuple[str, ...])
     """Bodies of the kept releases of the given kinds, decoded to text, and their total size.
 
     The kept catalog is at most two rows per table, so its payload ids and
-    sizes are collected and the ids pushed into the scan; the kept catalog
-    itself is broadcast.
+    sizes are collected and the ids pushed into the scan.
     """
     kept = (catalog.filter(F.col("kept") & F.col("kind").isin(*kinds))
             .select("payload_id", "table_id", "updated", "snapshot_rank", "released_at", "kind", "n_bytes"))
@@ -110,7 +109,7 @@ def kept_bodies(payloads: DataFrame, catalog: DataFrame, kinds: tuple[str, ...])
     total = sum(row.n_bytes or 0 for row in listed)
     bodies = (payloads.filter(F.col("payload_id").isin(ids))
               .select("payload_id", "content")
-              .join(F.broadcast(kept.drop("n_bytes")), "payload_id"))
+              .join(kept.drop("n_bytes"), "payload_id"))
     text = bodies.select(
         "payload_id", "table_id", "updated", "snapshot_rank", "released_at", "kind",
         F.decode("content", "ISO-8859-1").alias("text"))
@@ -161,7 +160,7 @@ def wide_cells(kept: tuple[DataFrame, int], periods: str, keep_line: str | None
     headers = parse_headers(lines)
     data = lines.filter(F.col("line_no") > 0)
     # One header row per kept body: bounded by two releases per table.
-    joined = data.join(F.broadcast(headers), "payload_id")
+    joined = data.join(headers, "payload_id")
     base = ["payload_id", "table_id", "snapshot_rank", "released_at", "kind", "line_no"]
     positions = [f"{key}_at" for key in LABEL_COLUMNS]
     split = joined.selectExpr(*base, *positions, "periods", f"{split_cells_sql('line')} AS cells")

@@ -63,7 +63,7 @@ def file_bodies(spark: SparkSession, catalog: DataFrame, kinds: tuple[str, ...])
                 "released_at timestamp_ntz, kind string, text string"
         return spark.createDataFrame([], empty), 0
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    text = files.join(F.broadcast(kept.drop("n_bytes")), "path").select(
+    text = files.join(kept.drop("n_bytes"), "path").select(
         F.col("path").alias("payload_id"), "table_id", "updated", "snapshot_rank", "released_at", "kind",
         F.decode("content", "ISO-8859-1").alias("text"))
     return text, total

@@ -3,8 +3,9 @@
 Layout under a lake root:
 
 - `<lake>/landed/`      Parquet, one row per landed release: table_id, updated,
-                         released_at, path, payload_id, fetched_at, n_bytes and
-                         the body `content` unchanged;
+                         released_at, path, payload_id, fetched_at, n_bytes,
+                         the body `content` unchanged, and landed_at, when it
+                         was stored (UTC);
 - `<lake>/quarantine/`  Parquet, one row per rejected payload with its reason.
 
 Landing is append-only and idempotent: a batch adds only releases (and
@@ -15,11 +16,13 @@ stopped run leaves either its whole batch or nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricechain.sources import releases
-from pricechain.sources.models import path_exists
+from pricechain.sources.models import table_exists
 
 LANDED_COLUMNS = ["table_id", "updated", "released_at", "path", "payload_id", "fetched_at", "n_bytes"]
 QUARANTINE_COLUMNS = ["payload_id", "table_id", "updated", "expected_layout", "reason", "fetched_at", "n_bytes"]
@@ -36,14 +39,14 @@ def quarantine_path(lake: str) -> str:
 def read_landed(spark: SparkSession, lake: str, with_content: bool = False) -> DataFrame | None:
     """The landed store, or None when nothing was landed yet."""
     path = landed_path(lake)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not table_exists(spark, path):
         return None
     df = spark.read.parquet(path)
     return df if with_content else df.select(*LANDED_COLUMNS)
 
 
 def _not_stored(df: DataFrame, spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not table_exists(spark, path):
         return df
     stored = spark.read.parquet(path).select(*keys)
     return df.join(stored, keys, "left_anti")
@@ -66,7 +69,8 @@ def land_batch(spark: SparkSession, payloads: DataFrame, listing: DataFrame, sou
     landed, quarantined = new.count(), rejected.count()
     if landed:
         bodies = payloads.select("payload_id", "content")
-        (new.join(bodies, "payload_id").select(*LANDED_COLUMNS, "content")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (new.join(bodies, "payload_id").select(*LANDED_COLUMNS, "content", F.lit(now).cast("timestamp_ntz").alias("landed_at"))
          .write.mode("append").parquet(landed_path(lake)))
     if quarantined:
         rejected.write.mode("append").parquet(quarantine_path(lake))

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricechain.sources.models import path_exists
+from pricechain.sources.models import table_exists
 
 #: Reading order of each mart: (SQL expression, descending).
 MART_ORDER: dict[str, list[tuple[str, bool]]] = {
@@ -62,7 +62,7 @@ def write_mart(df: DataFrame, path: str, order: list[tuple[str, bool]]) -> None:
 
 def current_version(spark: SparkSession, lake: str) -> dict | None:
     """The newest published version (`version`, `published_at`), or None."""
-    if not path_exists(spark, f"{manifest_path(lake)}/_SUCCESS"):
+    if not table_exists(spark, manifest_path(lake)):
         return None
     row = (spark.read.parquet(manifest_path(lake))
            .orderBy(F.col("published_at").desc(), F.col("version").desc()).first())
@@ -113,7 +113,7 @@ def mart_staleness(spark: SparkSession, lake: str, newest_release: DataFrame, fo
     present = set()
     if version:
         present = {name for name in MART_ORDER
-                   if path_exists(spark, f"{marts_root(lake)}/v={version['version']}/{name}/_SUCCESS")}
+                   if table_exists(spark, f"{marts_root(lake)}/v={version['version']}/{name}")}
     rows = [(name, name in present, built_at) for name in MART_ORDER]
     marts = spark.createDataFrame(rows, "mart string, present boolean, built_at timestamp_ntz")
     joined = marts.join(F.broadcast(newest_release), how="cross")

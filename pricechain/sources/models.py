@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table with data files is at `path`; success markers may be switched off."""
+    fs, pattern = _hadoop_fs(spark, f"{path}/part-*")
+    return bool(fs.globStatus(pattern))
+
+
 def _input_signature(spark: SparkSession, root: str) -> list[str]:
     """(name, size, modification time) of every file under the input root."""
     fs, jpath = _hadoop_fs(spark, root)

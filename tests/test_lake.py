@@ -3,6 +3,7 @@
 import tempfile
 
 from pricechain.plans.build import PriceBuild
+from pricechain.plans.refresh import newest_landed
 from pricechain.sources import landing, marts, releases
 from pricechain.sources.tables import Tables
 from pricechain.streaming.landing import run_landing_stream
@@ -65,3 +66,35 @@ def test_build_from_landed_store_matches_build_from_payloads(spark, small_root):
     a, b = from_store.farmer_share_monthly, plain.farmer_share_monthly
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_newly_landed_release_makes_all_marts_stale(spark, small_root):
+    lake = tempfile.mkdtemp(prefix="run-late-release-")
+    t = Tables(spark, small_root)
+    last = releases.landed_releases(t.table_listing, t.release_payloads, t.source_tables).orderBy("fetched_at").first()
+    same = (t.release_payloads["table_id"] == last["table_id"]) & (t.release_payloads["updated"] == last["updated"])
+    landing.land_batch(spark, t.release_payloads.filter(~same), t.table_listing, t.source_tables, lake)
+    gate = spark.createDataFrame([("publish", 0, None, False)], "check string, violations long, severity string, failed boolean")
+    marts.publish_if_valid(spark, PriceBuild(spark, small_root).marts(), gate, lake)
+    assert not any(r.stale for r in marts.mart_staleness(spark, lake, newest_landed(spark, lake, t)).collect())
+    # The release was downloaded before the others, but it lands after the publication.
+    assert landing.land_batch(spark, t.release_payloads, t.table_listing, t.source_tables, lake)["landed"] == 1
+    assert [r.reason for r in marts.mart_staleness(spark, lake, newest_landed(spark, lake, t)).collect()] == ["older"] * 6
+
+
+def test_landing_twice_adds_nothing_without_success_markers(spark, small_root):
+    lake = tempfile.mkdtemp(prefix="run-no-markers-")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        assert landing.land_releases(spark, small_root, lake)["landed"] > 0
+        assert landing.land_releases(spark, small_root, lake) == {"landed": 0, "quarantined": 0}
+    finally:
+        hadoop.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_models_of_marts_are_written_in_reading_order(spark, small_root):
+    build = PriceBuild(spark, small_root)
+    for rows, key in ((build.change_only_monthly.collect(), lambda r: (r.staple, r.month)),
+                      (build.farmer_share_monthly.collect(), lambda r: (r.month, r.geo_code, r.staple))):
+        assert [key(r) for r in rows] == sorted(key(r) for r in rows) and rows
