@@ -91,17 +91,22 @@ def compare(actual: DataFrame, expected: DataFrame, keys: list[str], values: lis
 
     Rows: one per key missing from a side (`side` names the side lacking it,
     `column` null), and one per value column differing beyond `tol`
-    null-safely (`side` null).
+    null-safely (`side` null). Rows that repeat a key are compared by their
+    smallest and largest values.
     """
-    a = actual.select(*keys, *[F.col(v).alias(f"_a_{v}") for v in values], F.lit(True).alias("_in_a"))
-    e = expected.select(*keys, *[F.col(v).alias(f"_e_{v}") for v in values], F.lit(True).alias("_in_e"))
+    def per_key(df: DataFrame, mark: str) -> DataFrame:
+        ends = [end(v).alias(f"_{mark}_{name}_{v}") for v in values for name, end in (("low", F.min), ("high", F.max))]
+        return df.groupBy(*keys).agg(*ends, F.lit(True).alias(f"_in_{mark}"))
+
+    a, e = per_key(actual, "a"), per_key(expected, "e")
     joined = a.join(e, keys, "full")
     missing = joined.filter(F.col("_in_a").isNull() | F.col("_in_e").isNull()).select(
         *keys, F.when(F.col("_in_a").isNull(), F.lit("mart")).otherwise(F.lit("expected")).alias("side"),
         F.lit(None).cast("string").alias("column"))
     both = joined.filter(F.col("_in_a") & F.col("_in_e"))
     diffs = F.explode(F.array(*[
-        F.when(tolerance_differs(F.col(f"_a_{v}"), F.col(f"_e_{v}"), tol), F.lit(v)) for v in values]))
+        F.when(tolerance_differs(F.col(f"_a_low_{v}"), F.col(f"_e_low_{v}"), tol)
+               | tolerance_differs(F.col(f"_a_high_{v}"), F.col(f"_e_high_{v}"), tol), F.lit(v)) for v in values]))
     differing = (both.select(*keys, diffs.alias("column")).filter(F.col("column").isNotNull())
                  .select(*keys, F.lit(None).cast("string").alias("side"), "column"))
     return missing.unionByName(differing)
@@ -319,6 +324,26 @@ def check_spot_values(spots: DataFrame, conformed: DataFrame, stage_farmgate: Da
 
 # -- recomputations ----------------------------------------------------------
 
+def staged_farm(stage_farmgate: DataFrame, farm_items: DataFrame, geo_labels: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Farm prices in retail units straight from the staged panel; excluded places and months are marked, then dropped."""
+    rows = (stage_farmgate.where("snapshot_rank = 1 and price > 0").alias("f")
+            .join(farm_items.alias("i"), F.expr("f.table_id = i.table_id and f.commodity = i.farmgate_commodity"))
+            .join(geo_labels.alias("l"), F.expr("f.geo_label = l.label"))
+            .selectExpr("f.month", "l.geo_code", "i.staple", "f.months_in_period", "f.price / i.retail_yield as farmgate_equivalent"))
+    rules = exclusions.groupBy("geo_code", "staple").agg(
+        F.bool_or(F.col("month").isNull()).alias("always"), F.collect_set("month").alias("in_months"))
+    out = F.coalesce(F.col("always") | F.array_contains("in_months", F.col("month")), F.lit(False))
+    return rows.join(rules, ["geo_code", "staple"], "left").where(~out).drop("always", "in_months")
+
+
+def staged_store(stage_retail: DataFrame, staples: DataFrame, geolocations: DataFrame) -> DataFrame:
+    """Store prices of basket items straight from the staged panel."""
+    return (stage_retail.where("snapshot_rank = 1 and price is not null").alias("r")
+            .join(staples.alias("s"), F.expr("r.commodity = s.commodity"))
+            .join(geolocations.alias("g"), F.expr("lower(r.geolocation) = lower(g.geolocation)"))
+            .selectExpr("r.month", "g.geo_code", "s.staple", "r.price"))
+
+
 def expected_farmer_share(farm: DataFrame, basket: DataFrame) -> DataFrame:
     """The farmer's share recomputed from the retail side.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ["table_id", "geolocation", "commodity", "month"]
@@ -40,3 +40,30 @@ def release_revisions(*staged: DataFrame) -> DataFrame:
                        F.when(duplicate, none).otherwise(p2).alias("previous_price"),
                        F.when(duplicate, none).otherwise(p1).alias("latest_price"),
                        change.alias("change"))
+
+
+def price_revision_history(staged: list[DataFrame], releases: DataFrame) -> DataFrame:
+    """Every price a cell (table, place code, commodity, month) has held, with the releases between which it stood.
+
+    `staged` holds panels over all releases, with a `geo_code`; `releases` has
+    table_id, snapshot_rank (1 is the newest) and released_at of each. A cell with
+    no price, or with unlike prices in one release, is missing there: that ends
+    the run of its price. A run nothing has followed yet has no `valid_to`.
+    """
+    cell = ["table_id", "geo_code", "commodity", "month"]
+    panels = None
+    for df in staged:
+        part = df.where("geo_code is not null").select(*cell, "snapshot_rank", "released_at", "price")
+        panels = part if panels is None else panels.unionByName(part)
+    prices = (panels.groupBy(*cell, "snapshot_rank", "released_at")
+              .agg(F.min("price").alias("price"), F.max("price").alias("_high"), F.count_if(F.col("price").isNull()).alias("_gaps"))
+              .where("price = _high and _gaps = 0"))
+    order = Window.partitionBy(*cell).orderBy(F.desc("snapshot_rank"))
+    goes_on = (F.lag("snapshot_rank").over(order) == F.col("snapshot_rank") + 1) & (F.lag("price").over(order) == F.col("price"))
+    starts = prices.withColumn("_starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    numbered = starts.withColumn("revision", (F.sum("_starts").over(order) - 1).cast("int"))
+    runs = numbered.groupBy(*cell, "revision").agg(
+        F.first("price").alias("price"), F.min("released_at").alias("valid_from"), F.count("*").alias("releases"),
+        (F.min("snapshot_rank") - 1).alias("snapshot_rank"))
+    after = releases.select("table_id", "snapshot_rank", F.col("released_at").alias("valid_to"))
+    return runs.join(after, ["table_id", "snapshot_rank"], "left").select(*cell, "revision", "price", "valid_from", "valid_to", "releases")

@@ -25,9 +25,6 @@ MIN_SWING = 0.05
 #: Prices from this level up are shown in whole units, below it with 2 decimals.
 WHOLE_UNITS_FROM = 20
 
-#: Percentile grid of the approximate band (steps of 1/APPROX_GRID).
-APPROX_GRID = 100
-
 
 def _national(basket: DataFrame) -> DataFrame:
     return basket.filter(F.col("geo_level") == NATIONAL)
@@ -71,30 +68,21 @@ def seasonal_band(index: DataFrame, min_years: int = MIN_YEARS) -> DataFrame:
     return _with_swing(band).select(*BAND_COLUMNS)
 
 
-def approx_seasonal_band(index: DataFrame, min_years: int = MIN_YEARS, accuracy: int = 10000) -> DataFrame:
-    """Seasonal band from approximate quantiles: one hash aggregate, no per-group sort.
+def approx_seasonal_band(index: DataFrame, min_years: int = MIN_YEARS) -> DataFrame:
+    """Seasonal band in one aggregate, without a window over the ratios.
 
-    A quantile sketch per (item, calendar month) is read at a grid of
-    percentiles; the grid point nearest to each target rank (2, the middle,
-    n - 1) is returned, which is the exact order statistic or a neighbour for
-    groups of up to a few hundred years.
+    A group has one ratio a year, so its sorted ratios fit one short array.
     """
-    grid = [k / APPROX_GRID for k in range(APPROX_GRID + 1)]
-    sketched = (index.groupBy("staple", "calendar_month")
-                .agg(F.count("*").alias("years_used"),
-                     F.percentile_approx("ratio", grid, accuracy).alias("_q"))
-                .filter(F.col("years_used") >= min_years))
-    n = F.col("years_used")
-
-    def at_rank(rank: Column) -> Column:
-        point = F.bround(F.lit(APPROX_GRID) * (rank - 0.5) / n, 0).cast("int")
-        point = F.least(F.greatest(point, F.lit(0)), F.lit(APPROX_GRID))
-        return F.element_at(F.col("_q"), point + 1)
-
-    band = sketched.select("staple", "calendar_month", "years_used",
-                           at_rank(F.lit(2)).alias("ratio_low"),
-                           at_rank((n + 1) / 2).alias("ratio_median"),
-                           at_rank(n - 1).alias("ratio_high"))
+    sorted_ratios = (index.groupBy("staple", "calendar_month")
+                     .agg(F.count("*").alias("years_used"), F.sort_array(F.collect_list("ratio")).alias("_r"))
+                     .filter(F.col("years_used") >= min_years))
+
+    def at(place: Column) -> Column:
+        return F.get("_r", place.cast("int"))
+
+    n = F.size("_r")
+    band = sorted_ratios.select("staple", "calendar_month", "years_used", at(F.lit(1)).alias("ratio_low"),
+                                ((at(F.floor((n - 1) / 2)) + at(F.floor(n / 2))) / 2).alias("ratio_median"), at(n - 2).alias("ratio_high"))
     return _with_swing(band).select(*BAND_COLUMNS)
 
 

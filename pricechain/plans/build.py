@@ -20,9 +20,11 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricechain.operators import chain, conform, quality, revisions, seasonal, staging, summaries, timeseries
+from pricechain.operators import chain, conform, proofs, quality, revisions, seasonal, staging, summaries, timeseries
 from pricechain.sources import landing, releases
+from pricechain.sources.bodies import all_bodies, raw_cells
 from pricechain.sources.marts import MART_ORDER, sort_columns
 from pricechain.sources.models import ModelStore
 from pricechain.sources.tables import Tables
@@ -297,6 +299,24 @@ class PriceBuild:
     def release_revisions(self) -> DataFrame:
         return revisions.release_revisions(self.stage_retail, self.stage_farmgate, self.stage_wholesale)
 
+    @cached_property
+    def price_revision_history(self) -> DataFrame:
+        def bodies(kind: str) -> tuple[DataFrame, int]:
+            return all_bodies(self.payload_bodies, self.catalog, (kind,))
+
+        places = self.t.geolocations.select(F.lower("geolocation").alias("_label"), "geo_code")
+        labels = self.t.geo_labels.select(F.col("label").alias("geo_label"), "geo_code")
+        retail = staging.stage_retail(self.payload_bodies, self.catalog, kept=bodies("retail")).withColumn("_label", F.lower("geolocation"))
+        return revisions.price_revision_history([
+            retail.join(places, "_label"),
+            staging.stage_farmgate(self.payload_bodies, self.catalog, kept=bodies("farmgate")).join(labels, "geo_label"),
+            staging.stage_wholesale(self.payload_bodies, self.catalog, kept=bodies("wholesale")).join(labels, "geo_label"),
+        ], self.catalog)
+
+    @cached_property
+    def raw_cells(self) -> DataFrame:
+        return raw_cells(self.landed.select("payload_id", "table_id", "updated").join(self.payload_bodies.select("payload_id", "content"), "payload_id"))
+
     # -- checks -----------------------------------------------------------
     def check(self, name: str) -> DataFrame:
         """A data check or reconciliation by name; see `CHECKS`."""
@@ -357,8 +377,9 @@ class PriceBuild:
 
     @cached_property
     def reconcile_farmer_share(self) -> DataFrame:
-        return quality.reconcile_farmer_share(self.farmer_share_monthly, self.farm_equivalent_prices,
-                                              self.basket_prices)
+        farm = quality.staged_farm(self.stage_farmgate, self.t.farm_items, self.t.geo_labels, self.t.exclusions)
+        store = quality.staged_store(self.stage_retail, self.t.staples, self.t.geolocations)
+        return quality.reconcile_farmer_share(self.farmer_share_monthly, farm, store)
 
     @cached_property
     def reconcile_pass_through(self) -> DataFrame:
@@ -392,6 +413,24 @@ class PriceBuild:
         expected = quality.expected_price_changes(self.farmer_share_monthly, self.change_only_monthly)
         return quality.reconcile_price_changes(self.price_changes_yearly, expected)
 
+    @cached_property
+    def verdict_recomputation(self) -> DataFrame:
+        return proofs.verdict_recomputation(self.farmer_share_monthly, self.stage_cpi, self.food_verdicts)
+
+    @cached_property
+    def basket_change_recomputation(self) -> DataFrame:
+        return proofs.basket_change_recomputation(self.conform_retail, self.t.staples, self.basket_prices)
+
+    @cached_property
+    def orphan_references(self) -> DataFrame:
+        t = self.t
+        return proofs.orphan_references(t.staples, t.farm_items, t.wholesale_items, t.change_only_items, t.exclusions, t.geo_labels,
+                                        t.geolocations, t.source_tables, self.conform_retail, self.stage_retail)
+
+    @cached_property
+    def index_rebased_growth(self) -> DataFrame:
+        return proofs.index_rebased_growth(self.growth_since_base, self.stage_cpi)
+
     @cached_property
     def quality_gate(self) -> DataFrame:
         return quality.quality_gate({name: self.check(name) for name in CHECKS})

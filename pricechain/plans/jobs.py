@@ -381,6 +381,30 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).quality_gate
 
 
+def verdict_recomputation(spark: SparkSession, root: str) -> DataFrame:
+    """Every verdict computed a second way, beside the mart's."""
+    return _build(spark, root).verdict_recomputation
+
+
+def basket_change_recomputation(spark: SparkSession, root: str) -> DataFrame:
+    """Per item, how many yearly price changes of the basket agree with a recomputation."""
+    return _build(spark, root).basket_change_recomputation
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Broken links between the hand-kept tables."""
+    return _build(spark, root).orphan_references
+
+
+def index_rebased_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Price growth since the base year, less the growth of each price-index group."""
+    return _build(spark, root).index_rebased_growth
+
+
+def price_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every price that a published cell has held, over all releases."""
+    return _build(spark, root).price_revision_history
+
 
 # -- lake ---------------------------------------------------------------------
 
@@ -402,6 +426,12 @@ def lake_views(spark: SparkSession, root: str) -> DataFrame:
     return register(spark, root)
 
 
+def raw_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of every landed release as published, also as the SQL view `raw`."""
+    _build(spark, root).raw_cells.createOrReplaceTempView("raw")
+    return spark.table("raw")
+
+
 def refresh_and_publish(spark: SparkSession, root: str) -> DataFrame:
     """Daily refresh: land, rebuild stale marts, check, publish only when no error check fails."""
     from pricechain.plans.refresh import refresh_report

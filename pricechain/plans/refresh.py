@@ -96,16 +96,12 @@ def staleness_report(spark: SparkSession, root: str) -> DataFrame:
 def lake_views(spark: SparkSession, root: str) -> DataFrame:
     """Register `raw` and the mart views over this build; return each view's row count.
 
-    `raw` is the landed store of the default lake when it exists, else the
-    releases the landing job would store, with their bodies.
+    `raw` has the cells of the landed store of the default lake when it exists,
+    else those of the releases the landing job would store.
     """
     lake = default_lake(spark, root)
-    tables = Tables(spark, root)
-    raw = landing.read_landed(spark, lake, with_content=True)
-    if raw is None:
-        winners = releases.landed_releases(tables.table_listing, tables.release_payloads, tables.source_tables)
-        raw = winners.join(tables.release_payloads.select("payload_id", "content"), "payload_id")
-    build = PriceBuild(spark, root, tables=tables)
+    raw = PriceBuild(spark, root, lake=lake).raw_cells
+    build = PriceBuild(spark, root)
     published = {name: marts.read_mart(spark, lake, name) for name in marts.MART_ORDER}
     models = {name: df if df is not None else build.marts()[name] for name, df in published.items()}
     names = marts.register_lake_views(spark, raw, models)

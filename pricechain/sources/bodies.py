@@ -176,3 +176,39 @@ def wide_cells(kept: tuple[DataFrame, int], periods: str, keep_line: str | None
     return (labelled.select(*base, *cell_cols, F.explode_outer("pairs").alias("p"))
             .filter(F.col("p").isNotNull())
             .select(*base, *cell_cols, "p.period", "p.month", "p.months", "p.cell"))
+
+
+def all_bodies(payloads: DataFrame, catalog: DataFrame, kinds: tuple[str, ...]) -> tuple[DataFrame, int]:
+    """As `kept_bodies`, for the releases of every age."""
+    chosen = catalog.filter(F.col("kind").isin(*kinds)).select(
+        "payload_id", "table_id", "updated", "snapshot_rank", "released_at", "kind", "n_bytes")
+    total = chosen.agg(F.sum("n_bytes")).first()[0] or 0
+    bodies = payloads.select("payload_id", "content").join(chosen.drop("n_bytes"), "payload_id")
+    return bodies.withColumn("text", F.decode("content", "ISO-8859-1")).drop("content"), total
+
+
+def raw_cells(landed: DataFrame) -> DataFrame:
+    """Every cell of landed bodies as published: table_id, updated, geolocation, commodity, period, value, price.
+
+    `landed` has table_id, updated and content. `commodity` is the label cell
+    beside the place, whatever its column is called. Missing marks are null, and
+    `price` is null where the value is no number. A filter on table_id or
+    updated reaches the scan, so other bodies aren't parsed.
+    """
+    labels = _sql_list(LABEL_COLUMNS.values())
+    lines = landed.select("table_id", "updated", F.split(F.decode("content", "ISO-8859-1"), LINE_BREAK).alias("lines"))
+    headed = lines.selectExpr("table_id", "updated", "lines", f"{split_cells_sql('lines[0]')} AS names")
+    described = headed.selectExpr(
+        "table_id", "updated", "lines", "array_position(names, 'Geolocation') - 1 AS geo_at",
+        f"filter(sequence(0, size(names) - 1), i -> names[i] IN ({labels}) AND names[i] != 'Geolocation')[0] AS item_at",
+        f"filter(transform(names, (n, i) -> named_struct('period', n, 'at', i)), c -> c.period NOT IN ({labels})) AS periods")
+    split = described.select("*", F.posexplode("lines").alias("line_no", "line")).where("line_no > 0 AND line != ''").selectExpr(
+        "table_id", "updated", "geo_at", "item_at", "periods", f"{split_cells_sql('line')} AS cells")
+    pairs = "transform(periods, c -> named_struct('period', c.period, 'value', get(cells, c.at))) AS pairs"
+    cells = split.selectExpr("table_id", "updated", "get(cells, geo_at) AS geolocation", "get(cells, item_at) AS commodity", pairs)
+    missing = _sql_list(("", ".", "..", "..."))
+    return (cells.select("table_id", "updated", "geolocation", "commodity", F.explode_outer("pairs").alias("c"))
+            .where("c IS NOT NULL")
+            .selectExpr("table_id", "updated", "geolocation", "commodity", "c.period AS period",
+                        f"CASE WHEN c.value NOT IN ({missing}) THEN c.value END AS value")
+            .withColumn("price", F.expr("try_cast(value AS double)")))

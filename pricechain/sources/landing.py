@@ -6,7 +6,9 @@ Layout under a lake root:
                          released_at, path, payload_id, fetched_at, n_bytes,
                          the body `content` unchanged, and landed_at, when it
                          was stored (UTC);
-- `<lake>/quarantine/`  Parquet, one row per rejected payload with its reason.
+- `<lake>/quarantine/`  Parquet, one row per rejected payload with its reason;
+- `<lake>/pending/`     Parquet, accepted payloads whose release no listing row
+                         named when they arrived in the stream.
 
 Landing is append-only and idempotent: a batch adds only releases (and
 rejected payloads) not already stored, so a rerun or a replayed batch adds
@@ -36,6 +38,10 @@ def quarantine_path(lake: str) -> str:
     return f"{lake.rstrip('/')}/quarantine"
 
 
+def pending_path(lake: str) -> str:
+    return f"{lake.rstrip('/')}/pending"
+
+
 def read_landed(spark: SparkSession, lake: str, with_content: bool = False) -> DataFrame | None:
     """The landed store, or None when nothing was landed yet."""
     path = landed_path(lake)
@@ -79,6 +85,30 @@ def land_batch(spark: SparkSession, payloads: DataFrame, listing: DataFrame, sou
     return {"landed": landed, "quarantined": quarantined}
 
 
+def land_arrivals(spark: SparkSession, arrivals: DataFrame, listing: DataFrame, source_tables: DataFrame, lake: str) -> dict:
+    """Land payloads that are seen only once, together with earlier ones that waited for their listing row."""
+    path = pending_path(lake)
+    if table_exists(spark, path):
+        # A repeated batch may hold payloads that already wait.
+        waiting = spark.read.parquet(path).join(arrivals.select("payload_id"), "payload_id", "left_anti")
+        outcome = land_batch(spark, arrivals.unionByName(waiting), listing, source_tables, lake)
+    else:
+        outcome = land_batch(spark, arrivals, listing, source_tables, lake)
+    listed = releases.listed_releases(listing, source_tables).select("table_id", "updated")
+    accepted = releases.accepted_payloads(arrivals, source_tables).join(listed, ["table_id", "updated"], "left_anti").select("payload_id")
+    early = _not_stored(arrivals.join(accepted, "payload_id", "left_semi"), spark, path, ["payload_id"])
+    if not early.isEmpty():
+        early.write.mode("append").parquet(path)
+    return outcome
+
+
+def settle_pending(spark: SparkSession, listing: DataFrame, source_tables: DataFrame, lake: str) -> dict:
+    """Land waiting payloads whose release is listed by now."""
+    if not table_exists(spark, pending_path(lake)):
+        return {"landed": 0, "quarantined": 0}
+    return land_batch(spark, spark.read.parquet(pending_path(lake)), listing, source_tables, lake)
+
+
 def land_releases(spark: SparkSession, root: str, lake: str) -> dict:
     """Batch landing over the whole payload table under `root`."""
     tables = [spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -1,11 +1,13 @@
 """Incremental landing: the landing job over the payload table read as a stream.
 
 Each micro-batch of newly arrived payloads goes through the same idempotent
-`land_batch` as the batch job.  Progress is kept in the stream's checkpoint,
-and because `land_batch` only appends releases not yet stored, a batch that
-is replayed after a stop (its offsets not yet committed) adds nothing: the
-landed store is exactly-once across restarts.  `trigger(availableNow=True)`
-processes everything that has arrived and stops, which suits a daily run.
+landing as the batch job. Accepted payloads that no listing row names yet wait
+in the store, and every run looks at them again. Progress is kept in the
+stream's checkpoint, and because landing only appends releases not yet stored,
+a batch that is replayed after a stop (its offsets not yet committed) adds
+nothing: the landed store is exactly-once across restarts.
+`trigger(availableNow=True)` processes everything that has arrived and stops,
+which suits a daily run.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricechain.sources.landing import land_batch
+from pricechain.sources.landing import land_arrivals, settle_pending
 
 
 def start_landing_stream(spark: SparkSession, payload_source: str, listing: DataFrame, source_tables: DataFrame,
@@ -27,7 +29,7 @@ def start_landing_stream(spark: SparkSession, payload_source: str, listing: Data
     stream = reader.parquet(payload_source)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch.sparkSession, batch, listing, source_tables, lake)
+        land_arrivals(batch.sparkSession, batch, listing, source_tables, lake)
 
     return (stream.writeStream
             .foreachBatch(land)
@@ -42,3 +44,5 @@ def run_landing_stream(spark: SparkSession, payload_source: str, listing: DataFr
     query = start_landing_stream(spark, payload_source, listing, source_tables, lake, checkpoint,
                                  max_files_per_trigger)
     query.awaitTermination()
+    # A run without new payloads has no batch, yet the listing may have caught up.
+    settle_pending(spark, listing, source_tables, lake)
