@@ -199,16 +199,15 @@ def raw_cells(landed: DataFrame) -> DataFrame:
     lines = landed.select("table_id", "updated", F.split(F.decode("content", "ISO-8859-1"), LINE_BREAK).alias("lines"))
     headed = lines.selectExpr("table_id", "updated", "lines", f"{split_cells_sql('lines[0]')} AS names")
     described = headed.selectExpr(
-        "table_id", "updated", "lines", "array_position(names, 'Geolocation') - 1 AS geo_at",
-        f"filter(sequence(0, size(names) - 1), i -> names[i] IN ({labels}) AND names[i] != 'Geolocation')[0] AS item_at",
-        f"filter(transform(names, (n, i) -> named_struct('period', n, 'at', i)), c -> c.period NOT IN ({labels})) AS periods")
+        "table_id", "updated", "lines", "names", "array_position(names, 'Geolocation') - 1 AS geo_at",
+        f"filter(sequence(0, size(names) - 1), i -> names[i] IN ({labels}) AND names[i] != 'Geolocation')[0] AS item_at")
     split = described.select("*", F.posexplode("lines").alias("line_no", "line")).where("line_no > 0 AND line != ''").selectExpr(
-        "table_id", "updated", "geo_at", "item_at", "periods", f"{split_cells_sql('line')} AS cells")
-    pairs = "transform(periods, c -> named_struct('period', c.period, 'value', get(cells, c.at))) AS pairs"
-    cells = split.selectExpr("table_id", "updated", "get(cells, geo_at) AS geolocation", "get(cells, item_at) AS commodity", pairs)
+        "table_id", "updated", "geo_at", "item_at", "names", f"{split_cells_sql('line')} AS cells")
+    # Zipped, not looked up one by one: a query that needs no labels would split the line again for each period.
+    cells = split.selectExpr("table_id", "updated", "get(cells, geo_at) AS geolocation", "get(cells, item_at) AS commodity",
+                             "explode_outer(arrays_zip(names, cells)) AS c")
     missing = _sql_list(("", ".", "..", "..."))
-    return (cells.select("table_id", "updated", "geolocation", "commodity", F.explode_outer("pairs").alias("c"))
-            .where("c IS NOT NULL")
-            .selectExpr("table_id", "updated", "geolocation", "commodity", "c.period AS period",
-                        f"CASE WHEN c.value NOT IN ({missing}) THEN c.value END AS value")
+    return (cells.where(f"c.names NOT IN ({labels})")
+            .selectExpr("table_id", "updated", "geolocation", "commodity", "c.names AS period",
+                        f"CASE WHEN c.cells NOT IN ({missing}) THEN c.cells END AS value")
             .withColumn("price", F.expr("try_cast(value AS double)")))
