@@ -140,10 +140,11 @@ class Transducer(dict):
 
     @staticmethod
     def _leave(last: list[int], sizes: list[int], out: list[int]) -> None:
-        at, done = len(last) - 1, len(out)
+        at, found = len(last) - 1, []
         while at:
-            out.insert(done, last[at])
+            found.append(last[at])
             at -= sizes[at]
+        out.extend(reversed(found))
 
 
 class Encoder(dict):
