@@ -11,11 +11,11 @@ inside whole-stage code generation:
 
 1. only the kept bodies are fetched: their payload ids (at most two per table)
    are pushed into the Parquet scan as an `IN` filter;
-2. each body is decoded and split into lines, and the lines are hash-spread
-   over a number of tasks sized by the bodies' bytes, so one very large body
-   does not end up in a single task;
-3. each header is parsed once into label positions and period descriptors;
-   the header table has one row per kept body and is broadcast back;
+2. each body is decoded and its header parsed, once, into label positions and
+   period descriptors;
+3. its lines leave in runs, each with the parsed header, which are hash-spread
+   over a number of tasks sized by the bodies' bytes. So the cells of a very
+   large body are parsed by many tasks; only its decoding is one task's work;
 4. every data line is split into cells, each kept period is zipped with its
    cell, and only those (period, cell) pairs are exploded into long rows.
 """
@@ -50,6 +50,9 @@ LINE_BREAK = r"\r?\n"
 #: Body text per parse task.  Cells expand about tenfold when unpivoted.
 TEXT_BYTES_PER_PARTITION = 8 * 1024 * 1024
 
+#: Lines that move together, beside one copy of their body's header.
+LINES_PER_RUN = 100
+
 
 def _sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
@@ -123,26 +126,26 @@ def parse_partitions(spark, total_bytes: int) -> int:
 
 
 def body_lines(bodies: DataFrame, partitions: int) -> DataFrame:
-    """One row per line of every body (header line included, blank lines dropped).
+    """One row per data line of every body (blank lines dropped), beside its body's parsed header.
 
-    The explicit partition count keeps adaptive execution from coalescing the
-    spread back into a few tasks: the parse that follows is CPU-bound.
+    The header gives label column positions (-1 when absent) and period
+    descriptors.  Lines move in runs, so it moves once per run.  The explicit
+    partition count keeps adaptive execution from coalescing the spread back
+    into a few tasks: the parse that follows is CPU-bound.
     """
-    lines = bodies.select(
-        "payload_id", "table_id", "snapshot_rank", "released_at", "kind",
-        F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line"))
-    lines = lines.filter(F.col("line") != "")
-    return lines.repartition(partitions, F.col("payload_id"), F.col("line_no"))
-
-
-def parse_headers(lines: DataFrame) -> DataFrame:
-    """Per body: label column positions (-1 when absent) and its period descriptors."""
-    header = lines.filter(F.col("line_no") == 0).selectExpr(
-        "payload_id", f"{split_cells_sql('line')} AS names")
+    base = ["payload_id", "table_id", "snapshot_rank", "released_at", "kind"]
     positions = [f"array_position(names, '{name}') - 1 AS {key}_at" for key, name in LABEL_COLUMNS.items()]
-    return header.selectExpr(
-        "payload_id", *positions,
-        f"filter(transform(names, (n, i) -> {PERIOD_DESCRIPTOR_SQL}), d -> d.style IS NOT NULL) AS periods")
+    headed = bodies.select(*base, F.split("text", LINE_BREAK).alias("lines")).selectExpr(
+        *base, "lines", f"{split_cells_sql('lines[0]')} AS names")
+    runs = headed.selectExpr(
+        *base, *positions,
+        f"filter(transform(names, (n, i) -> {PERIOD_DESCRIPTOR_SQL}), d -> d.style IS NOT NULL) AS periods",
+        f"posexplode(transform(sequence(0, (size(lines) - 1) div {LINES_PER_RUN}), "
+        f"r -> slice(lines, r * {LINES_PER_RUN} + 1, {LINES_PER_RUN}))) AS (run, run_lines)")
+    spread = runs.repartition(partitions, "payload_id", "run")
+    return (spread.select("*", F.posexplode("run_lines").alias("place", "line"))
+            .withColumn("line_no", F.col("run") * LINES_PER_RUN + F.col("place"))
+            .filter("line_no > 0 AND line != ''").drop("run", "run_lines", "place"))
 
 
 def wide_cells(kept: tuple[DataFrame, int], periods: str, keep_line: str | None = None) -> DataFrame:
@@ -157,13 +160,9 @@ def wide_cells(kept: tuple[DataFrame, int], periods: str, keep_line: str | None
     """
     bodies, total_bytes = kept
     lines = body_lines(bodies, parse_partitions(bodies.sparkSession, total_bytes))
-    headers = parse_headers(lines)
-    data = lines.filter(F.col("line_no") > 0)
-    # One header row per kept body: bounded by two releases per table.
-    joined = data.join(headers, "payload_id")
     base = ["payload_id", "table_id", "snapshot_rank", "released_at", "kind", "line_no"]
     positions = [f"{key}_at" for key in LABEL_COLUMNS]
-    split = joined.selectExpr(*base, *positions, "periods", f"{split_cells_sql('line')} AS cells")
+    split = lines.selectExpr(*base, *positions, "periods", f"{split_cells_sql('line')} AS cells")
     labels = [f"get(cells, {key}_at) AS {key}_cell" for key in LABEL_COLUMNS]
     pairs = (f"transform(filter(periods, d -> {PERIOD_FILTERS[periods]}), d -> named_struct("
              "'period', d.name, 'month', d.month, 'months', d.months, 'cell', get(cells, d.index))) AS pairs")

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from pricechain.operators.ranking import global_rank
+from pricechain.plans.build import PriceBuild
 from pricechain.sources import bodies
 
 
@@ -29,6 +31,14 @@ def test_one_large_body_is_parsed_by_many_tasks(spark):
     assert cells.select("commodity_cell").distinct().count() == 7
 
 
+def test_each_body_is_read_and_spread_once(spark, small_root):
+    build = PriceBuild(spark, small_root)
+    cells = bodies.wide_cells(bodies.kept_bodies(build.payload_bodies, build.catalog, ("retail",)), periods="month")
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation ?\[[^\]]*content#", plan)) == 1
+    assert plan.count("RepartitionByExpression") == 1
+
+
 def test_global_rank_matches_a_sort(spark):
     rng = random.Random(3)
     rows = [(f"s{i:04d}", float(rng.randint(0, 50))) for i in range(600)]
