@@ -5,6 +5,10 @@ a unit after a number. Runs of five template words of each question are looked
 up in every document. A question is found where one stretch of the document has
 75 % of its runs or more, in order, and the slots fit: a value that stands
 twice in the question must have one counterpart in the document.
+
+The capital letter that starts a sentence doesn't tell a name from a plain word.
+So texts are compared twice: with such words as they are, and with a name's
+placeholder for those that the questions never have in lower case.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from pyspark.sql import functions as F
 from pricechain.llm.store import map_batches
 from pricechain.llm.words import window_hashes
 
-WORD, NUMBER, NAME, UNIT = range(4)
+WORD, NUMBER, NAME, UNIT, FIRST, LOWER = range(6)
+KINDS = np.uint64(7)
 UNITS = frozenset("""mm cm km metre metres meter meters mile miles inch inches foot feet yard yards
 mg kg gram grams kilogram kilograms tonne tonnes ounce ounces pound pounds ml litre litres liter liters
 second seconds minute minutes hour hours day days week weeks month months year years
@@ -36,7 +41,7 @@ BLOCK_BYTES = 16 << 20
 
 
 class _Codes(dict):
-    """Token -> a hash of its lower-case form, with the kind of token in the two lowest bits."""
+    """Token -> a hash of its lower-case form, with the kind of token in the three lowest bits."""
 
     def __missing__(self, token: str) -> int:
         if len(self) > MOST_WORDS:
@@ -46,25 +51,34 @@ class _Codes(dict):
             kind = NUMBER
         elif word.lower() in UNITS:
             kind = UNIT
+        elif word[0].isupper() and not word.isupper():
+            kind = NAME if token[0].isalpha() else FIRST
         else:
-            kind = NAME if word[0].isupper() and not word.isupper() and token[0].isalpha() else WORD
-        code = self[token] = xxhash.xxh3_64_intdigest(word.lower().encode("utf-8")) & ~3 | kind
+            kind = LOWER if word.islower() else WORD
+        code = self[token] = xxhash.xxh3_64_intdigest(word.lower().encode("utf-8")) & ~7 | kind
         return code
 
 
 _codes = _Codes()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The template of a text, and its values: a hash for each word. They differ where a placeholder stands."""
+def coded(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a text: a hash of each, whatever its case, and its kind."""
     tokens = TOKEN.findall("\n" + text)
-    values = np.fromiter(map(_codes.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
-    kinds = values & np.uint64(3)
+    codes = np.fromiter(map(_codes.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
+    return codes & ~KINDS, codes & KINDS
+
+
+def templates(values: np.ndarray, kinds: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two templates of a text: capitalised words that start a sentence are plain words in the first, and names in the second unless `ordinary` has them."""
     after_number = np.zeros(len(kinds), dtype=bool)
     after_number[1:] = kinds[:-1] == NUMBER
-    open_slot = (kinds == NUMBER) | (kinds == NAME) | ((kinds == UNIT) & after_number)
-    values = values & ~np.uint64(3)
-    return np.where(open_slot, kinds, values), values
+    plain = np.where((kinds == NUMBER) | (kinds == NAME) | ((kinds == UNIT) & after_number), kinds, values)
+    first = np.flatnonzero(kinds == FIRST)
+    known = ordinary[np.minimum(np.searchsorted(ordinary, values[first]), len(ordinary) - 1)] == values[first]
+    named = plain.copy()
+    named[first[~known]] = NAME
+    return plain, named
 
 
 class Questions:
@@ -73,30 +87,36 @@ class Questions:
     def __init__(self, items: list[tuple[int, str]], size: int, percent: int):
         self.percent = percent
         self.ids, self.texts, self.counts = [], [], []
+        read = [(item, *coded(text)) for item, text in items]
+        # The zero keeps the array from being empty.
+        self.ordinary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(values[kinds == LOWER] for _, values, kinds in read)]))
         runs = defaultdict(list)
-        for item, text in items:
-            form, values = template(text)
-            if not len(form):
+        for item, values, kinds in read:
+            if not len(values):
                 continue
-            width = min(size, len(form))
-            hashes = window_hashes(form, width)
-            runs[width].append((hashes, np.full(len(hashes), len(self.ids)), np.arange(len(hashes))))
+            width = min(size, len(values))
+            forms = templates(values, kinds, self.ordinary)
+            for way, form in enumerate(forms):
+                hashes = window_hashes(form, width)
+                runs[way, width].append((hashes, np.full(len(hashes), len(self.ids)), np.arange(len(hashes))))
             self.ids.append(item)
-            self.texts.append((form, values))
-            self.counts.append(len(hashes))
+            self.texts.append((forms, values))
+            self.counts.append(len(values) - width + 1)
         self.index = {}
-        for width, found in runs.items():
+        for key, found in runs.items():
             hashes, owner, place = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.argsort(hashes, kind="stable")
             present = np.zeros(1 << 20, dtype=bool)
             present[hashes >> np.uint64(44)] = True
-            self.index[width] = (hashes[order], owner[order], place[order], present)
+            self.index[key] = (hashes[order], owner[order], place[order], present)
 
     def find(self, text: str) -> Iterator[tuple[int, float, bool]]:
         """(item id, share of its runs found, whether values differ) for each question in a text."""
-        form, values = template(text)
-        for width, (keys, owner, place, present) in self.index.items():
-            hashes = window_hashes(form, width)
+        values, kinds = coded(text)
+        forms = templates(values, kinds, self.ordinary)
+        best: dict[int, tuple[float, bool]] = {}
+        for (way, width), (keys, owner, place, present) in self.index.items():
+            hashes = window_hashes(forms[way], width)
             at = np.flatnonzero(present[hashes >> np.uint64(44)])
             low, high = (np.searchsorted(keys, hashes[at], side=side) for side in ("left", "right"))
             many = high - low
@@ -108,11 +128,13 @@ class Questions:
             for item in np.flatnonzero(hits * 100 >= self.percent * np.array(self.counts)):
                 if self.counts[item] and (items == item).any():
                     own = items == item
-                    best = self._aligned(item, width, here[own], places[own], values)
-                    if best:
-                        yield self.ids[item], *best
+                    found = self._aligned(item, way, width, here[own], places[own], values)
+                    if found:
+                        best[item] = max(found, best.get(item, found))
+        for item, found in best.items():
+            yield self.ids[item], *found
 
-    def _aligned(self, item: int, width: int, here: np.ndarray, places: np.ndarray, values: np.ndarray) -> tuple[float, bool] | None:
+    def _aligned(self, item: int, way: int, width: int, here: np.ndarray, places: np.ndarray, values: np.ndarray) -> tuple[float, bool] | None:
         """The best stretch whose runs lie in the question's order, give or take a quarter of its length."""
         shift = here - places
         order = np.argsort(shift, kind="stable")
@@ -124,15 +146,15 @@ class Questions:
             if end == seen or 100 * (end - start) < self.percent * self.counts[item]:
                 continue
             seen = end
-            found = self._consistent(item, width, here[start:end], places[start:end], values)
+            found = self._consistent(item, way, width, here[start:end], places[start:end], values)
             if 100 * found[0] >= self.percent * self.counts[item] and (best is None or found[0] > best[0]):
                 best = found
         return best and (best[0] / self.counts[item], best[1])
 
-    def _consistent(self, item: int, width: int, here: np.ndarray, places: np.ndarray, values: np.ndarray) -> tuple[int, bool]:
+    def _consistent(self, item: int, way: int, width: int, here: np.ndarray, places: np.ndarray, values: np.ndarray) -> tuple[int, bool]:
         """How many runs agree on what each value of the question became, and whether any changed."""
-        form, own = self.texts[item]
-        slots = [[(int(own[p + k]), int(values[h + k])) for k in range(width) if form[p + k] < 4] for h, p in zip(here, places, strict=True)]
+        forms, own = self.texts[item]
+        slots = [[(int(own[p + k]), int(values[h + k])) for k in range(width) if forms[way][p + k] <= KINDS] for h, p in zip(here, places, strict=True)]
         votes: dict[int, Counter] = defaultdict(Counter)
         for pairs in slots:
             for mine, theirs in pairs:

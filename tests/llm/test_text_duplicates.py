@@ -82,6 +82,15 @@ def test_questions_are_found_also_with_other_values(table):
     assert sorted(r.doc_id for r in without_questions(texts, questions).collect()) == [3, 4, 5, 6]
 
 
+def test_names_that_start_sentences_may_differ(table):
+    # Made-up questions and documents.
+    questions = table([(1, "Tom has 5 apples. Tom buys 3 more."), (2, "Every child gets a red ball. How many balls does every child get?")], "item_id long, text string")
+    texts = table([(1, "Anna has 7 apples. Anna buys 4 more."), (2, "Anna has 7 pears. Berta eats 4 of them."), (3, "Tom has 5 apples. Tom buys 3 more."),
+                   (4, "so every child gets a red ball; how many balls does every child get?")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id): r.changed for r in contaminated(texts, questions).collect()} == {(1, 1): True, (3, 1): False, (4, 2): False}
+    assert [r.doc_id for r in without_questions(texts, questions).collect()] == [2]
+
+
 def test_empty_tables_give_empty_results(table):
     none = table([], "doc_id long, text string")
     assert near_duplicates(none).count() == remove_repeated_passages(none).count() == 0
