@@ -9,6 +9,9 @@ twice in the question must have one counterpart in the document.
 The capital letter that starts a sentence doesn't tell a name from a plain word.
 So texts are compared twice: with such words as they are, and with a name's
 placeholder for those that the questions never have in lower case.
+
+A template of little more than placeholders would fit almost any text. Questions
+with such a template, and very short ones, are looked up with their own values.
 """
 
 from __future__ import annotations
@@ -95,9 +98,9 @@ class Questions:
             if not len(values):
                 continue
             width = min(size, len(values))
-            forms = templates(values, kinds, self.ordinary)
-            for way, form in enumerate(forms):
-                hashes = window_hashes(form, width)
+            forms = (*templates(values, kinds, self.ordinary), values)
+            for way in sorted({way if self._telling(forms[way], size) else 2 for way in (0, 1)}):
+                hashes = window_hashes(forms[way], width)
                 runs[way, width].append((hashes, np.full(len(hashes), len(self.ids)), np.arange(len(hashes))))
             self.ids.append(item)
             self.texts.append((forms, values))
@@ -110,10 +113,15 @@ class Questions:
             present[hashes >> np.uint64(44)] = True
             self.index[key] = (hashes[order], owner[order], place[order], present)
 
+    def _telling(self, form: np.ndarray, size: int) -> bool:
+        """Whether a template has so many plain words that runs of placeholders alone can't make up the share to be found."""
+        plain = np.count_nonzero(form > KINDS)
+        return len(form) >= size and plain >= size - 1 and 100 * plain >= (100 - self.percent) * len(form)
+
     def find(self, text: str) -> Iterator[tuple[int, float, bool]]:
         """(item id, share of its runs found, whether values differ) for each question in a text."""
         values, kinds = coded(text)
-        forms = templates(values, kinds, self.ordinary)
+        forms = (*templates(values, kinds, self.ordinary), values)
         best: dict[int, tuple[float, bool]] = {}
         for (way, width), (keys, owner, place, present) in self.index.items():
             hashes = window_hashes(forms[way], width)
@@ -179,7 +187,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 5, perc
     Takes `doc_id` and `text`, and `item_id` and `text`; other columns are
     ignored. `changed` tells that numbers, names or units differ. Questions go
     to the executors in blocks of bounded size, and each block meets all
-    documents. A question of fewer than five words is looked up as a whole.
+    documents. A question of fewer than `size` words is looked up as a whole, and
+    only with its own numbers, names and units; so is one with hardly any other words.
     Missing texts, and texts without words, match nothing. Rows that repeat an
     id are looked at one by one.
     """

@@ -91,6 +91,15 @@ def test_names_that_start_sentences_may_differ(table):
     assert [r.doc_id for r in without_questions(texts, questions).collect()] == [2]
 
 
+def test_questions_of_little_but_values_need_the_same_values(table):
+    # Made-up questions and documents.
+    questions = table([(1, "42"), (2, "Is it Paris?"), (3, "Add 12, 15, 18, 21, 24, 27 and 30.")], "item_id long, text string")
+    texts = table([(1, "They sold 17 cars, 3 vans and 5 bikes."), (2, "The answer was 42 again."), (3, "Is it Rome?"), (4, "Now, is it Paris?"),
+                   (5, "Rows: 1, 2, 3, 4, 5, 6, 7, 8, 9"), (6, "Please add 12, 15, 18, 21, 24, 27 and 30.")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in contaminated(texts, questions).collect()) == [(2, 1, False), (4, 2, False), (6, 3, False)]
+    assert sorted(r.doc_id for r in without_questions(texts, questions).collect()) == [1, 3, 5]
+
+
 def test_empty_tables_give_empty_results(table):
     none = table([], "doc_id long, text string")
     assert near_duplicates(none).count() == remove_repeated_passages(none).count() == 0
