@@ -40,6 +40,10 @@ def _places(gram: np.ndarray) -> np.ndarray:
     return (gram * np.uint32(2654435761)) >> np.uint32(32 - SLOTS)
 
 
+def has_letters(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 class Level:
     """Costs of one context length: a row of bits, one for each language, for every known (context, byte)."""
 
@@ -124,7 +128,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, float | None]:
         """(language, its probability, bits per byte); UNKNOWN, 0 and none for a text without letters."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
+        if not self.languages or not has_letters(text):
             return UNKNOWN, 0.0, None
         bits = self.length(text)
         best = int(bits.argmin())
@@ -178,6 +182,12 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(documents, run, documents.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "bits_per_byte": F.lit(0.0)}).schema)
 
 
+def with_letters(documents: DataFrame) -> DataFrame:
+    """The documents whose text has a letter."""
+    place = documents.columns.index("text")
+    return map_batches(documents, lambda batch: batch.filter(pa.array([has_letters(text.as_py()) for text in batch.column(place)], pa.bool_())), documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Marks a quarter of all documents, by a checksum of their id, that nothing is learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

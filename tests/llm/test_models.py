@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pricechain.llm import embedding_duplicates, language
 from pricechain.llm.components import components
 from pricechain.llm.personal_data import redact, summary
@@ -33,6 +34,15 @@ def test_languages_are_told_apart_in_unseen_texts(table):
     assert language.predict_languages(table([(1, "abc", None)], "doc_id long, text string, lang string").limit(1)).first().lang_pred == "und"
 
 
+def test_documents_stay_where_no_language_is_known(spark, table):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, "Wörter", None)]
+    docs = table(rows, "doc_id long, text string, lang string")
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.language(spark, docs, "").collect()) == [(1, None), (4, None)]
+    # A label may have the name that stands for no language.
+    docs = table([(number, text, "und") for number, text, _ in rows], "doc_id long, text string, lang string")
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.language(spark, docs, "").collect()) == [(1, "und"), (4, "und")]
+
+
 @pytest.mark.parametrize("size", [2, 24])
 def test_embeddings_match_all_pairs(table, size):
     draw = np.random.default_rng(size)
