@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pricechain.plans.build import PriceBuild
 from pricechain.session import checkpoint_dir
 from pricechain.sources import landing, marts, releases
+from pricechain.sources.models import files_version
 from pricechain.sources.tables import Tables
 from pricechain.streaming.landing import run_landing_stream
 
@@ -112,12 +113,16 @@ def lake_views(spark: SparkSession, root: str) -> DataFrame:
 def stream_landing_report(spark: SparkSession, root: str) -> DataFrame:
     """Land the payload table through the incremental stream into the default lake and read the store back.
 
-    The stream's checkpoint lies beside the lake, so a later call reads new files only.
+    The stream's checkpoint lies beside the lake. A stream knows its files by
+    path alone, so each state of the files has a checkpoint of its own: a later
+    call reads nothing again while they are the same, and all of them once they
+    have changed. Landing adds only what is not stored yet.
     """
     lake = default_lake(spark, root)
     tables = Tables(spark, root)
-    run_landing_stream(spark, f"{root.rstrip('/')}/release_payloads*.parquet", tables.table_listing,
-                       tables.source_tables, lake, f"{lake}/stream")
+    source = f"{root.rstrip('/')}/release_payloads*.parquet"
+    run_landing_stream(spark, source, tables.table_listing, tables.source_tables, lake,
+                       f"{lake}/stream/{files_version(spark, source)}")
     stored = landing.read_landed(spark, lake)
     if stored is None:
         return spark.createDataFrame([], releases_schema())

@@ -55,6 +55,13 @@ def _input_signature(spark: SparkSession, root: str) -> list[str]:
     return sorted(entries)
 
 
+def files_version(spark: SparkSession, pattern: str) -> str:
+    """Names the present state of all files that a glob finds: another one when a file is added, replaced or grown."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    entries = [entry for status in fs.globStatus(jpath) or [] for entry in _input_signature(spark, status.getPath().toString())]
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
+
+
 def _code_signature() -> str:
     digest = hashlib.sha1()
     package = Path(__file__).resolve().parent.parent

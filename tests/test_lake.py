@@ -1,9 +1,12 @@
 """Landing is idempotent and restartable; publication is gated and keeps the last good version."""
 
+import shutil
 import tempfile
 
+import pyarrow.parquet as pq
+
 from pricechain.plans.build import PriceBuild
-from pricechain.plans.refresh import newest_landed
+from pricechain.plans.refresh import newest_landed, stream_landing_report
 from pricechain.sources import landing, marts, releases
 from pricechain.sources.tables import Tables
 from pricechain.streaming.landing import run_landing_stream
@@ -36,6 +39,21 @@ def test_stream_restart_equals_batch(spark, small_root):
     assert stored.select(*expected.columns).exceptAll(expected).count() == 0
 
 
+def test_stream_reads_a_payload_file_that_has_grown(spark, small_root):
+    root = tempfile.mkdtemp(prefix="run-grown-")
+    for name in ("table_listing", "source_tables"):
+        shutil.copy(f"{small_root}/{name}.parquet", root)
+    payloads = pq.read_table(f"{small_root}/release_payloads.parquet")
+    pq.write_table(payloads.slice(0, len(payloads) // 2), f"{root}/release_payloads.parquet")
+    first = stream_landing_report(spark, root).count()
+    shutil.copy(f"{small_root}/release_payloads.parquet", root)
+    t = Tables(spark, small_root)
+    expected = releases.landed_releases(t.table_listing, t.release_payloads, t.source_tables).count()
+    assert 0 < first < expected
+    assert stream_landing_report(spark, root).count() == expected
+    assert stream_landing_report(spark, root).count() == expected
+
+
 def test_gate_blocks_and_passes(spark, small_root):
     lake = tempfile.mkdtemp(prefix="run-publish-")
     build = PriceBuild(spark, small_root)
