@@ -24,8 +24,8 @@ from pricechain.llm.words import LOWER
 
 ORDER = 3
 UNKNOWN = "und"
-#: The sample that languages are learned from: so many documents of each, on average, of up to so many bytes.
-SAMPLE_DOCUMENTS = 600
+#: The sample that languages are learned from: so many different texts of each, on average, and up to so many bytes of a text.
+SAMPLE_TEXTS = 600
 SAMPLE_BYTES = 100_000
 SLOTS = 22
 
@@ -136,17 +136,20 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
-    """Learns each language in `lang` from a sample of its texts (SAMPLE_DOCUMENTS, SAMPLE_BYTES).
+    """Learns each language in `lang` from a sample of its texts (SAMPLE_TEXTS, SAMPLE_BYTES), or from all if it has fewer.
 
     The sample is drawn by a hash of the text, so that it doesn't depend on the
-    order of rows. Only the counts of its grams reach the driver.
+    order of rows. Copies of a text count once. Of a longer text the beginning is
+    taken. Only the counts of the sample's grams reach the driver.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES)).select("lang", "text")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    # A character has four bytes at most.
+    start = F.when(F.octet_length("text") > SAMPLE_BYTES, F.substring("text", 1, SAMPLE_BYTES // 4)).otherwise(F.col("text"))
+    labelled = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select("lang", start.alias("text"))
+    sizes = {row["lang"]: row["count"] for row in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     part = F.lit(0.0)
     for lang, size in sizes.items():
-        part = F.when(F.col("lang") == lang, SAMPLE_DOCUMENTS / size).otherwise(part)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part * (1 << 30))
+        part = F.when(F.col("lang") == lang, SAMPLE_TEXTS / size).otherwise(part)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part * (1 << 30)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,6 +34,17 @@ def test_languages_are_told_apart_in_unseen_texts(table):
     assert language.predict_languages(table([(1, "abc", None)], "doc_id long, text string, lang string").limit(1)).first().lang_pred == "und"
 
 
+def test_languages_are_learned_from_different_texts(spark, table):
+    # Made-up words; all texts of the first two languages have many copies, and the third has a long text only.
+    texts = table([("katomi remi", "aa"), ("tokami mire", "aa"), ("schuber unglich", "bb"), ("lichung berschu", "bb")], "text string, lang string")
+    long = table([("zyx wvu " * 20_000, "cc")], "text string, lang string")
+    copied = texts.crossJoin(spark.range(20_000).select()).unionByName(long)
+    model, once = language.learn(copied), language.learn(texts.unionByName(long))
+    assert model.languages == ["aa", "bb", "cc"]
+    assert np.array_equal(model.length("mire katomi ung"), once.length("mire katomi ung"))
+    assert model.predict("wvu zyx")[0] == "cc"
+
+
 def test_documents_stay_where_no_language_is_known(spark, table):
     rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, "Wörter", None)]
     docs = table(rows, "doc_id long, text string, lang string")
