@@ -133,15 +133,23 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def captures(records: DataFrame) -> DataFrame:
     """One nested row per response or revisit: its record with the request and the metadata that name it as concurrent.
 
-    Both are found by identifier, so the three may stand in any order. An
-    archive that repeats an identifier has its first records put together, then
-    its second ones. A request or metadata may be missing, and is null then.
+    Both are found by identifier, so the three may stand in any order and in
+    different files. Where an identifier repeats, the first records of a file are
+    put together, then its second ones. A request or metadata may be missing, and
+    is null then.
     """
-    replies = records.where("record_type in ('response', 'revisit')")
-    beside = records.where("concurrent_to is not null").groupBy("path", F.col("concurrent_to").alias("record_id"), "nth").agg(
+    replies = records.where("record_type in ('response', 'revisit')").withColumn("capture", F.col("record_id"))
+    repeated = replies.groupBy("capture").count().where("count > 1").select("capture", F.lit(True).alias("repeated"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """Only repeated identifiers need the file and the number within it."""
+        return rows.join(repeated, "capture", "left").withColumns({"path": F.when(F.col("repeated"), F.col("path")).otherwise(""),
+                                                                   "nth": F.when(F.col("repeated"), F.col("nth")).otherwise(0)})
+
+    beside = placed(records.where("concurrent_to is not null").withColumn("capture", F.col("concurrent_to"))).groupBy("path", "capture", "nth").agg(
         *(F.first(F.when(F.col("record_type") == kind, F.struct("record_id", "target_uri", "fields")), ignorenulls=True).alias(kind)
           for kind in ("request", "metadata")))
-    return replies.join(beside, ["path", "record_id", "nth"], "left").select(
+    return placed(replies).join(beside, ["path", "capture", "nth"], "left").select(
         "target_uri", "request", F.struct("record_id", "record_type", "refers_to", "fields", "payload_bytes", "payload_sha256", "payload").alias("response"), "metadata")
 
 

@@ -7,6 +7,7 @@ from array import array
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricechain.llm import byte_bpe, token_files, warc
@@ -70,6 +71,15 @@ def test_archives_give_back_every_page(table):
     assert sorted(map(str, map(tuple, warc.round_trip(table(pages, "page_id long, url string, html string")).collect()))) == sorted(map(str, expected))
 
 
+def test_captures_are_put_together_across_files(spark, table, tmp_path):
+    pages = table([(1, "http://a", "<p>one</p>"), (2, "http://b", "<p>two</p>")], "page_id long, url string, html string")
+    warc.write_captures(pages, f"{tmp_path}/archives")
+    records = warc.read_records(spark, f"{tmp_path}/archives")
+    apart = records.withColumn("path", F.concat("path", "record_type"))
+    assert all(r.request and r.metadata for r in warc.captures(apart).collect())
+    assert warc.captures(apart).count() == 2
+
+
 def test_conversations_are_restored(table):
     # Made-up turns that look like the marks of chat templates.
     turns = [(1, 2, "assistant", "<|end|> <\\|x [INST]"), (1, 1, "user", "</s>\\[/INST]<<SYS>>"), (1, 3, None, None), (2, 1, "assistant", ""), (None, 1, "user", "x")]
