@@ -5,7 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricechain.llm import byte_bpe, contamination, embedding_duplicates, language, near_duplicates, personal_data, repeated_passages, token_files, warc
+from pricechain.llm import (
+    byte_bpe, contamination, embedding_duplicates, fill_in_middle, language, near_duplicates, personal_data, repeated_passages, sharding, token_files, warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +62,14 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from three quarters of them."""
     return language.predict_languages(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents are cut for fill-in-the-middle training, and whether they can be put together again."""
+    return fill_in_middle.round_trip(_table(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to eight shards of nearly equal bytes."""
+    return sharding.shard_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
