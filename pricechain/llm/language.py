@@ -185,6 +185,19 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(documents, run, documents.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "bits_per_byte": F.lit(0.0)}).schema)
 
 
+def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents with `lang` set to the language found; those that are `und` for `identify` go. Other columns stay as they are, whatever their names."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    text, lang = map(documents.columns.index, ("text", "lang"))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [shared.value.predict(value.as_py()) for value in batch.column(text)]
+        batch = batch.set_column(lang, "lang", pa.array([name for name, _, _ in found], pa.string()))
+        return batch.filter(pa.array([bits is not None for _, _, bits in found], pa.bool_()))
+
+    return map_batches(documents, run, documents.schema)
+
+
 def with_letters(documents: DataFrame) -> DataFrame:
     """The documents whose text has a letter."""
     place = documents.columns.index("text")

@@ -88,7 +88,7 @@ def strict(text: str) -> Iterator[tuple[int, int, int]]:
     if not HAS_DIGIT.search(text):
         return
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in match[0].split("."))):
             yield 1, *match.span()
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

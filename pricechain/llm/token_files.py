@@ -143,7 +143,8 @@ class ChunkEncoder(dict):
         if len(self) > MOST_CHUNKS:
             self.clear()
         letters = chunk.rstrip(".,")
-        if len(letters) < len(chunk) and letters.isalpha():
+        # Normalising may split a letter and a mark, which then belongs with the punctuation.
+        if len(letters) < len(chunk) and letters.isalpha() and (letters.isascii() or unicodedata.normalize("NFC", letters).lower().isalpha()):
             ids = self[letters] + self[chunk[len(letters):]]
         elif chunk.isalpha() and (chunk.isascii() or max(chunk) < "İ"):
             low = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).lower()

@@ -36,6 +36,15 @@ def test_token_files_hold_the_librarys_ids_in_order(table, tokenizers):
     assert sorted(map(tuple, token_files.round_trip(table(rows, "doc_id long, text string"), path).collect())) == expected
 
 
+def test_marks_that_normalising_splits_off_stay_with_punctuation(tokenizers):
+    path = f"{tokenizers}/word_bpe_49k.json"
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.ChunkEncoder(file.read())
+    judge, draw = Tokenizer.from_file(path), random.Random(8)
+    for text in ["BELEDİYESİ,", "क़,", "ΣΑΣ."] + ["".join(draw.choices("İIıiaçŞ\u0307\u0301क़ΣÅ.,!' ", k=draw.randrange(1, 12))) for _ in range(5000)]:
+        assert encoder.encode(text).tolist() == judge.encode(text, add_special_tokens=False).ids, text
+
+
 def test_bpe_equals_the_library_and_decodes(table, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.tiktoken"
     with open(path, "rb") as file:
@@ -47,6 +56,7 @@ def test_bpe_equals_the_library_and_decodes(table, tokenizers):
         ids = encoder.encode(text)
         assert ids == array("I", judge.encode_ordinary(text)).tobytes()
         assert encoder.decode(ids) == text.encode("utf-8")
+        assert "".join(encoder.stream(ids, 1)) == text
     rows = byte_bpe.round_trip(table(list(enumerate(TEXTS)), "doc_id long, text string"), path).collect()
     assert all(r.decoded_sha256 == hashlib.sha256((TEXTS[r.doc_id] or "").encode()).hexdigest() for r in rows)
     assert {r.doc_id: len(r.ids) for r in byte_bpe.encode_texts(table([(1, None), (2, "a")], "doc_id long, text string"), path).collect()} == {1: 0, 2: 1}

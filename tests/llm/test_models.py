@@ -1,6 +1,7 @@
 """Personal data, languages and embeddings: plain patterns, held-out accuracy and all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from pricechain.llm import embedding_duplicates, language
 from pricechain.llm.components import components
-from pricechain.llm.personal_data import redact, summary
+from pricechain.llm.personal_data import redact, strict, summary
 
 
 def test_personal_data(table):
@@ -21,6 +22,61 @@ def test_personal_data(table):
     assert clean[0].startswith("mail <EMAIL> or <IP>, not") and clean[2] == "call <PHONE> now" and clean[3] is None
 
 
+def test_strict_patterns_equal_plain_expressions():
+    plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)", r"[0-9](?:[\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def fits(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == 1:
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == 2:
+            return 12 <= len(digits) <= 19 and sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return kind == 0 or 9 <= len(digits) <= 15
+
+    # Made-up texts of the characters that such data is written with.
+    draw = random.Random(6)
+    for letters in ("a@.-b ", "0125. ", "0123456789 -", "+123() -.", "a1@.+ 2-0"):
+        for _ in range(4000):
+            text = "".join(draw.choices(letters, k=draw.randrange(30)))
+            expected = [(kind, *m.span()) for kind, pattern in enumerate(plain) for m in re.finditer(pattern, text) if fits(kind, m[0])]
+            assert list(strict(text)) == expected, text
+
+
+def test_very_long_numbers(table):
+    texts = ["0" * 5000 + ".1.1.1 end", "9" * 5000 + ".1.1.1", "1" * 50_000]
+    docs = table(list(enumerate(texts)), "doc_id long, text string")
+    assert [row.n_ip for row in summary(docs).orderBy("doc_id").collect()] == [1, 0, 0]
+    assert [row.text for row in redact(docs).orderBy("doc_id").collect()] == ["<IP> end", *texts[1:]]
+
+
+def test_code_lengths_equal_a_plain_computation():
+    texts = {"aa": "to be or not to be, that is", "bb": "sein oder nicht sein, das ist"}
+    model = language.LanguageModel({lang: np.unique(language.grams(text), return_counts=True) for lang, text in texts.items()})
+
+    def cost(text, context, byte):
+        """Bits of a byte after a context, by looking through the text learned from."""
+        learned = b"   " + text.encode()
+        after = [learned[at] for at in range(3, len(learned)) if learned[at - len(context):at] == context]
+        shorter = 8.0 if not context and byte not in after else None if byte in after else cost(text, context[1:], byte)
+        if not after:
+            return shorter
+        total = len(after) + len(set(after))
+        return np.log2(total / after.count(byte)) if byte in after else np.log2(total / len(set(after))) + shorter
+
+    for unseen in ("that is to be", "das ist nicht", "xyz é", "t"):
+        data = b"   " + unseen.encode()
+        expected = [sum(cost(texts[lang], data[at - 3:at], data[at]) for at in range(3, len(data))) for lang in model.languages]
+        assert np.allclose(model.length(unseen), expected, rtol=1e-5)
+
+
+def test_the_language_stage_keeps_other_columns(spark):
+    rows = [(number, text, lang, 7.5, "mine", 2.5) for number, (text, lang) in enumerate([("some plain words", "aa"), ("wörter und sätze", "bb"), (None, "aa")] * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, bits_per_byte double")
+    got = corpus_pipeline.language(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [row for row in rows if row[1]]
+
+
 def test_languages_are_told_apart_in_unseen_texts(table):
     # Two made-up languages with sounds of their own.
     draw = random.Random(2)
