@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricechain.llm.byte_bpe import encode_texts
 from pricechain.llm.contamination import without_questions
-from pricechain.llm.language import identify, learn, with_letters
+from pricechain.llm.language import learn, with_language, with_letters
 from pricechain.llm.near_duplicates import keep_one_of_each
 from pricechain.llm.personal_data import redact
 from pricechain.llm.store import written
@@ -17,10 +17,7 @@ from pricechain.llm.store import written
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sets each document's language; those without text or letters go. Where no label tells any language, `lang` stays as it is."""
     model = learn(docs)
-    if not model.languages:
-        return with_letters(docs)
-    found = identify(docs, model)
-    return found.where(found["bits_per_byte"].isNotNull()).withColumn("lang", found["lang_pred"]).select(docs.columns)
+    return with_language(docs, model) if model.languages else with_letters(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
