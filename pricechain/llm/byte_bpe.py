@@ -15,16 +15,18 @@ waits for more bytes than the longest token has.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
+import weakref
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricechain.llm.store import map_batches
@@ -32,8 +34,8 @@ from pricechain.llm.store import map_batches
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 START = 0xFFFFFFFF
 NEVER = 1 << 60
-MOST_PAIRS = 1_000_000
-MOST_PIECES = 600_000
+MOST_PAIRS = 400_000
+MOST_PIECES = 300_000
 
 
 def load_ranks(data: bytes) -> dict[bytes, int]:
@@ -47,7 +49,7 @@ class State(dict):
     __slots__ = ("machine", "tail")
 
     def __init__(self, machine: Transducer, tail: bytes):
-        self.machine, self.tail = machine, tail
+        self.machine, self.tail = weakref.proxy(machine), tail  # so that both go as soon as the machine is dropped
 
     def __missing__(self, byte: int) -> tuple[list[tuple[int, int]], State]:
         step = self[byte] = self.machine.step(self.tail + bytes([byte]))
@@ -171,55 +173,33 @@ class Encoder(dict):
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
-
-def unfinished(data: bytes) -> int:
-    """How many bytes at the end begin a UTF-8 character whose rest hasn't come yet: 0 to 3."""
-    for back in range(1, min(3, len(data)) + 1):
-        byte = data[-back]
-        if byte >= 0xC0:
-            needed = 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4
-            return back if back < needed else 0
-        if byte < 0x80:
-            return 0
-    return 0
+    def stream(self, ids: bytes, tokens: int = 4096) -> Iterator[str]:
+        """The text that the ids stand for, some tokens at a time."""
+        return decode_stream(self.decode(ids[start:start + 4 * tokens]) for start in range(0, len(ids), 4 * tokens))
 
 
 def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
-    """Text for bytes that arrive in chunks cut anywhere, characters included; malformed bytes become U+FFFD."""
-    held = b""
-    for chunk in chunks:
-        held += chunk
-        end = len(held) - unfinished(held)
-        if end:
-            yield held[:end].decode("utf-8", "replace")
-            held = held[end:]
-    if held:
-        yield held.decode("utf-8", "replace")
-
+    """Text for bytes that arrive in chunks cut anywhere, characters included; malformed bytes become U+FFFD.
 
-@lru_cache(maxsize=2)
-def _encoder(key: str, load) -> Encoder:
-    return Encoder(load())
+    A character that a chunk ends in stays in the decoder's state until its rest comes.
+    """
+    state = codecs.getincrementaldecoder("utf-8")("replace")
+    for chunk in chunks:
+        if text := state.decode(chunk):
+            yield text
+    if text := state.decode(b"", final=True):
+        yield text
 
 
 class RankFile:
-    """The content of a rank file, sent to executors once; each worker keeps the encoder built from it."""
+    """The content of a rank file, to be broadcast. Each worker builds its encoder once, and loses it with the broadcast when it goes on to other work."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        data = Path(path).read_bytes()
-        self.key, self.data = hashlib.sha256(data).hexdigest(), spark.sparkContext.broadcast(data)
-
-    def __hash__(self) -> int:
-        return hash(self.key)
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, RankFile) and self.key == other.key
-
-    def __call__(self) -> dict[bytes, int]:
-        return load_ranks(self.data.value)
+    def __init__(self, path: str):
+        self.data = Path(path).read_bytes()
 
+    @cached_property
     def encoder(self) -> Encoder:
-        return _encoder(self.key, self)
+        return Encoder(load_ranks(self.data))
 
 
 def encode_texts(documents: DataFrame, ranks: str) -> DataFrame:
@@ -227,12 +207,12 @@ def encode_texts(documents: DataFrame, ranks: str) -> DataFrame:
 
     `ranks` is the local path of a .tiktoken file. A missing or empty text has no ids.
     """
-    loaded = RankFile(documents.sparkSession, ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(RankFile(ranks))
     documents = documents.drop("ids")
     place = documents.columns.index("text")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = loaded.encoder().encode
+        encode = shared.value.encoder.encode
         ids = [encode(text.as_py() or "") for text in batch.column(place)]
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
         return batch.append_column("ids", pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32)))
@@ -241,15 +221,20 @@ def encode_texts(documents: DataFrame, ranks: str) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, ranks: str) -> DataFrame:
-    """Encodes and decodes each text: doc_id, n_tokens, and SHA-256 digests of the ids and of the decoded bytes."""
-    loaded = RankFile(documents.sparkSession, ranks)
+    """Encodes and decodes each text: doc_id, n_tokens, and SHA-256 digests of the ids and of the decoded bytes.
+
+    There is one row per input row, also for repeated ids. A missing or empty text has no ids. An empty table gives no rows.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(RankFile(ranks))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = loaded.encoder()
+        encoder = shared.value.encoder
         out: list[list] = [[], [], []]
         for text in batch.column("text").to_pylist():
-            ids = encoder.encode(text or "")
-            for column, value in zip(out, (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()), strict=True):
+            ids, decoded = encoder.encode(text or ""), hashlib.sha256()
+            for part in encoder.stream(ids):
+                decoded.update(part.encode("utf-8"))
+            for column, value in zip(out, (len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()), strict=True):
                 column.append(value)
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, out)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 

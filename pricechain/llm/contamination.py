@@ -39,7 +39,7 @@ second seconds minute minutes hour hours day days week weeks month months year y
 percent degree degrees euro euros dollar dollars cent cents kmh mph watt watts volt volts""".split())
 # A word brings the end of the sentence before it along, so that its capital letter can be judged.
 TOKEN = re.compile(r"(?:[.!?:\n][\s\"'(]*)?[^\W\d_]+|\d+(?:[.,]\d+)*")
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
 BLOCK_BYTES = 16 << 20
 
 
@@ -62,13 +62,10 @@ class _Codes(dict):
         return code
 
 
-_codes = _Codes()
-
-
-def coded(text: str) -> tuple[np.ndarray, np.ndarray]:
+def coded(text: str, known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """The words of a text: a hash of each, whatever its case, and its kind."""
     tokens = TOKEN.findall("\n" + text)
-    codes = np.fromiter(map(_codes.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
+    codes = np.fromiter(map(known.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
     return codes & ~KINDS, codes & KINDS
 
 
@@ -90,7 +87,8 @@ class Questions:
     def __init__(self, items: list[tuple[int, str]], size: int, percent: int):
         self.percent = percent
         self.ids, self.texts, self.counts = [], [], []
-        read = [(item, *coded(text)) for item, text in items]
+        self.codes = _Codes()  # a worker drops what it remembers together with the questions
+        read = [(item, *coded(text, self.codes)) for item, text in items]
         # The zero keeps the array from being empty.
         self.ordinary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(values[kinds == LOWER] for _, values, kinds in read)]))
         runs = defaultdict(list)
@@ -120,7 +118,7 @@ class Questions:
 
     def find(self, text: str) -> Iterator[tuple[int, float, bool]]:
         """(item id, share of its runs found, whether values differ) for each question in a text."""
-        values, kinds = coded(text)
+        values, kinds = coded(text, self.codes)
         forms = (*templates(values, kinds, self.ordinary), values)
         best: dict[int, tuple[float, bool]] = {}
         for (way, width), (keys, owner, place, present) in self.index.items():
