@@ -16,11 +16,12 @@ from pricechain.functions.values import change, month_index
 NATIONAL = "national"
 
 
-def conform_retail(staged_retail: DataFrame, geolocations: DataFrame, source_tables: DataFrame) -> DataFrame:
+def conform_retail(staged_retail: DataFrame, geolocations: DataFrame, source_tables: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Latest non-null retail prices with place code, canonical name and commodity group.
 
     Both joins are left joins on case-insensitive labels, so an unknown place
     or unregistered table keeps its row (with nulls) for the checks to catch.
+    `carry` names more columns of the staged panel to keep.
     """
     places = geolocations.select(
         F.lower("geolocation").alias("_label"), "geo_code",
@@ -30,7 +31,7 @@ def conform_retail(staged_retail: DataFrame, geolocations: DataFrame, source_tab
               .withColumn("_label", F.lower("geolocation")))
     return (latest.join(places, "_label", "left").join(groups, "table_id", "left")
             .select("month", "geo_code", F.col("canonical_geolocation").alias("geolocation"), "geo_level",
-                    "commodity_group", "commodity", "price", "released_at"))
+                    "commodity_group", "commodity", "price", "released_at", *carry))
 
 
 def basket_prices(conformed: DataFrame, staples: DataFrame, geolocations: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _latest_positive(staged: DataFrame) -> DataFrame:
     return staged.filter((F.col("snapshot_rank") == 1) & (F.col("price") > 0))
 
 
-def farm_item_prices(staged_farmgate: DataFrame, farm_items: DataFrame, geo_labels: DataFrame) -> DataFrame:
+def farm_item_prices(staged_farmgate: DataFrame, farm_items: DataFrame, geo_labels: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Latest positive farm-gate prices mapped to items and place codes, before exclusions.
 
     0 means no sales and is dropped.  A commodity feeding two items, or two
@@ -94,7 +95,7 @@ def farm_item_prices(staged_farmgate: DataFrame, farm_items: DataFrame, geo_labe
             .select("month", "geo_code", "staple", "farmgate_commodity", "months_in_period",
                     F.col("price").alias("farmgate_price"),
                     (F.col("price") / F.col("retail_yield")).alias("farmgate_equivalent"),
-                    F.col("released_at").alias("farmgate_released_at")))
+                    F.col("released_at").alias("farmgate_released_at"), *carry))
 
 
 def _rule_applies(rows: DataFrame, rules: DataFrame):
@@ -129,7 +130,8 @@ def farm_equivalent_prices(staged_farmgate: DataFrame, farm_items: DataFrame, ge
     return apply_exclusions(farm_item_prices(staged_farmgate, farm_items, geo_labels), exclusions)
 
 
-def wholesale_item_prices(staged_wholesale: DataFrame, wholesale_items: DataFrame, geo_labels: DataFrame) -> DataFrame:
+def wholesale_item_prices(staged_wholesale: DataFrame, wholesale_items: DataFrame, geo_labels: DataFrame,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """Latest positive wholesale prices mapped to items and place codes."""
     items = wholesale_items.select("table_id", F.col("wholesale_commodity").alias("commodity"), "staple")
     labels = geo_labels.select(F.col("label").alias("geo_label"), "geo_code")
@@ -137,4 +139,4 @@ def wholesale_item_prices(staged_wholesale: DataFrame, wholesale_items: DataFram
             .join(items, ["table_id", "commodity"])
             .join(labels, "geo_label")
             .select("month", "geo_code", "staple", F.col("price").alias("wholesale_price"),
-                    F.col("released_at").alias("wholesale_released_at")))
+                    F.col("released_at").alias("wholesale_released_at"), *carry))

@@ -14,13 +14,18 @@ from pricechain.functions.values import OTHER_NULL_TOKENS, RETAIL_NULL_TOKENS, c
 from pricechain.sources.bodies import kept_bodies, wide_cells
 
 
+RETAIL_COLUMNS = ["table_id", "snapshot_rank", "geolocation", "commodity", "month", "released_at", "geo_level", "price"]
+FARMGATE_COLUMNS = ["table_id", "snapshot_rank", "released_at", "geolocation", "geo_label", "geo_level", "commodity", "month", "months_in_period", "price"]
+WHOLESALE_COLUMNS = ["table_id", "snapshot_rank", "released_at", "geolocation", "geo_label", "geo_level", "commodity", "month", "price"]
+CPI_COLUMNS = ["commodity", "month", "table_id", "released_at", "geolocation", "cpi"]
+
+
 def stage_retail(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFrame:
     """Retail panel: all place levels, the two newest releases per table, gaps kept.
 
     `kept` optionally gives the kept bodies directly (e.g. from release
     files); by default they are fetched from the payload table.
-    Columns: table_id, snapshot_rank, geolocation, commodity, month,
-    released_at, geo_level, price.
+    Columns: RETAIL_COLUMNS.
     """
     cells = wide_cells(kept or kept_bodies(payloads, catalog, ("retail",)), periods="month")
     return cells.selectExpr(
@@ -51,8 +56,7 @@ def stage_farmgate(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFr
     Fish (species) bodies keep only their quarter columns, the others only
     their month columns.  The commodity is the Commodity, else the Type, else
     the un-indented Species cell.  `0.00` (no sales) stays 0 here.
-    Columns: table_id, snapshot_rank, released_at, geolocation, geo_label,
-    geo_level, commodity, month, months_in_period, price.
+    Columns: FARMGATE_COLUMNS.
     """
     cells = wide_cells(kept or kept_bodies(payloads, catalog, ("farmgate",)), periods="farm",
                        keep_line=_NOT_PROVINCE)
@@ -69,8 +73,7 @@ def stage_farmgate(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFr
 def stage_wholesale(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFrame:
     """Wholesale panel of registered wholesale tables: national and region rows, months only.
 
-    Columns: table_id, snapshot_rank, released_at, geolocation, geo_label,
-    geo_level, commodity, month, price.
+    Columns: WHOLESALE_COLUMNS.
     """
     cells = wide_cells(kept or kept_bodies(payloads, catalog, ("wholesale",)), periods="month",
                        keep_line=_NOT_PROVINCE)
@@ -85,8 +88,7 @@ def stage_wholesale(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataF
 def stage_cpi(payloads: DataFrame, catalog: DataFrame, kept=None) -> DataFrame:
     """Consumer price index per group and month from the newest release of each index table.
 
-    Only cells with a value are kept.  Columns: commodity, month, table_id,
-    released_at, geolocation, cpi.
+    Only cells with a value are kept.  Columns: CPI_COLUMNS.
     """
     cells = wide_cells(kept or kept_bodies(payloads, catalog, ("cpi",)), periods="mon")
     tokens = ", ".join(f"'{t}'" for t in OTHER_NULL_TOKENS)

@@ -22,11 +22,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricechain.operators import chain, conform, proofs, quality, revisions, seasonal, staging, summaries, timeseries
+from pricechain.operators import chain, conform, history, proofs, quality, revisions, seasonal, staging, summaries, timeseries
 from pricechain.sources import landing, releases
-from pricechain.sources.bodies import all_bodies, raw_cells
+from pricechain.sources.bodies import raw_cells
 from pricechain.sources.marts import MART_ORDER, sort_columns
 from pricechain.sources.models import ModelStore
+from pricechain.sources.panels import ReleasePanels
 from pricechain.sources.tables import Tables
 
 #: How shared models are materialized: written tables, cached, or left lazy.
@@ -100,21 +101,31 @@ class PriceBuild:
         return releases.require_snapshots(catalog)
 
     # -- staging ----------------------------------------------------------
+    def panel(self, kind: str, every: bool = False) -> DataFrame:
+        """The cells of the kept releases of a kind, or of `every` release, with their payload and rank. Bodies seen before aren't parsed again."""
+        wanted = self.catalog.where((F.col("kind") == kind) & (F.lit(every) | F.col("kept")))
+        return ReleasePanels(self.spark, self.lake or self.root).read(kind, wanted, self.payload_bodies)
+
+    def _staged(self, kind: str, stage: Callable[..., DataFrame], columns: list[str]) -> DataFrame:
+        if self.materialize == "table":
+            return self.panel(kind).select(*columns)
+        return self.keep(f"stage_{kind}", lambda: stage(self.payload_bodies, self.catalog))
+
     @cached_property
     def stage_retail(self) -> DataFrame:
-        return self.keep("stage_retail", lambda: staging.stage_retail(self.payload_bodies, self.catalog))
+        return self._staged("retail", staging.stage_retail, staging.RETAIL_COLUMNS)
 
     @cached_property
     def stage_farmgate(self) -> DataFrame:
-        return self.keep("stage_farmgate", lambda: staging.stage_farmgate(self.payload_bodies, self.catalog))
+        return self._staged("farmgate", staging.stage_farmgate, staging.FARMGATE_COLUMNS)
 
     @cached_property
     def stage_wholesale(self) -> DataFrame:
-        return self.keep("stage_wholesale", lambda: staging.stage_wholesale(self.payload_bodies, self.catalog))
+        return self._staged("wholesale", staging.stage_wholesale, staging.WHOLESALE_COLUMNS)
 
     @cached_property
     def stage_cpi(self) -> DataFrame:
-        return self.keep("stage_cpi", lambda: staging.stage_cpi(self.payload_bodies, self.catalog))
+        return self._staged("cpi", staging.stage_cpi, staging.CPI_COLUMNS)
 
     # -- conforming -------------------------------------------------------
     @cached_property
@@ -299,18 +310,35 @@ class PriceBuild:
     def release_revisions(self) -> DataFrame:
         return revisions.release_revisions(self.stage_retail, self.stage_farmgate, self.stage_wholesale)
 
+    def _item_prices(self, every: bool, carry: tuple[str, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Farm, basket and wholesale prices that say where they were read from: of the newest releases, or of `every` one."""
+        retail, farm, wholesale = (self.panel(kind, every) for kind in ("retail", "farmgate", "wholesale"))
+        if every:
+            retail, farm, wholesale = (panel.withColumn("snapshot_rank", F.lit(1)) for panel in (retail, farm, wholesale))
+        store = conform.conform_retail(retail, self.t.geolocations, self.t.source_tables, carry).join(self.t.staples.select("commodity", "staple"), "commodity")
+        sold = conform.apply_exclusions(conform.farm_item_prices(farm, self.t.farm_items, self.t.geo_labels, carry), self.t.exclusions)
+        return sold, store, conform.wholesale_item_prices(wholesale, self.t.wholesale_items, self.t.geo_labels, carry)
+
     @cached_property
-    def price_revision_history(self) -> DataFrame:
-        def bodies(kind: str) -> tuple[DataFrame, int]:
-            return all_bodies(self.payload_bodies, self.catalog, (kind,))
+    def release_lineage(self) -> DataFrame:
+        return history.release_lineage(self.farmer_share_monthly, *self._item_prices(False, ("payload_id",)))
 
+    @cached_property
+    def verdict_history(self) -> DataFrame:
+        farm, store, _ = self._item_prices(True, ("table_id", "updated"))
+        farm = self.store.materialize("farm_prices_by_release", lambda: farm)
+        store = self.store.materialize("basket_prices_by_release", lambda: store)
+        return history.verdict_history(self.catalog, farm, store, self.panel("cpi", every=True))
+
+    @cached_property
+    def price_revision_history(self) -> DataFrame:
         places = self.t.geolocations.select(F.lower("geolocation").alias("_label"), "geo_code")
         labels = self.t.geo_labels.select(F.col("label").alias("geo_label"), "geo_code")
-        retail = staging.stage_retail(self.payload_bodies, self.catalog, kept=bodies("retail")).withColumn("_label", F.lower("geolocation"))
+        retail = self.panel("retail", every=True).withColumn("_label", F.lower("geolocation"))
         return revisions.price_revision_history([
             retail.join(places, "_label"),
-            staging.stage_farmgate(self.payload_bodies, self.catalog, kept=bodies("farmgate")).join(labels, "geo_label"),
-            staging.stage_wholesale(self.payload_bodies, self.catalog, kept=bodies("wholesale")).join(labels, "geo_label"),
+            self.panel("farmgate", every=True).join(labels, "geo_label"),
+            self.panel("wholesale", every=True).join(labels, "geo_label"),
         ], self.catalog)
 
     @cached_property

@@ -401,6 +401,16 @@ def index_rebased_growth(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).index_rebased_growth
 
 
+def release_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The downloads that each published share's farm, store and wholesale prices were read from."""
+    return _build(spark, root).release_lineage
+
+
+def verdict_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's verdict as it stood after every release day."""
+    return _build(spark, root).verdict_history
+
+
 def price_revision_history(spark: SparkSession, root: str) -> DataFrame:
     """Every price that a published cell has held, over all releases."""
     return _build(spark, root).price_revision_history

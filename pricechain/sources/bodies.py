@@ -177,15 +177,6 @@ def wide_cells(kept: tuple[DataFrame, int], periods: str, keep_line: str | None
             .select(*base, *cell_cols, "p.period", "p.month", "p.months", "p.cell"))
 
 
-def all_bodies(payloads: DataFrame, catalog: DataFrame, kinds: tuple[str, ...]) -> tuple[DataFrame, int]:
-    """As `kept_bodies`, for the releases of every age."""
-    chosen = catalog.filter(F.col("kind").isin(*kinds)).select(
-        "payload_id", "table_id", "updated", "snapshot_rank", "released_at", "kind", "n_bytes")
-    total = chosen.agg(F.sum("n_bytes")).first()[0] or 0
-    bodies = payloads.select("payload_id", "content").join(chosen.drop("n_bytes"), "payload_id")
-    return bodies.withColumn("text", F.decode("content", "ISO-8859-1")).drop("content"), total
-
-
 def raw_cells(landed: DataFrame) -> DataFrame:
     """Every cell of landed bodies as published: table_id, updated, geolocation, commodity, period, value, price.
 
