@@ -457,7 +457,8 @@ def reconcile_growth(growth: DataFrame, expected: DataFrame) -> DataFrame:
 
 def expected_price_changes(shares: DataFrame, change_only: DataFrame) -> DataFrame:
     """Yearly changes recomputed with a 12-month range frame instead of the mart's self join."""
-    prices = chain._yearly_prices(shares, change_only)
+    like = shares.filter("geo_level = 'national'").selectExpr("staple", "month", "months_in_period", "farmgate_equivalent AS farm", "retail_price AS store")
+    prices = like.union(change_only.selectExpr("staple", "month", "1", "farm", "store"))
     latest = prices.groupBy("months_in_period").agg(F.max("month").alias("_latest"))
     idx = F.year("month") * 12 + F.month("month")
     back = Window.partitionBy("staple").orderBy(idx).rangeBetween(-12, -12)

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricechain.operators import chain, conform, history, proofs, quality, revisions, seasonal, staging, summaries, timeseries
+from pricechain.operators import chain, conform, history, proofs, quality, review, revisions, seasonal, staging, summaries, timeseries
 from pricechain.sources import landing, releases
 from pricechain.sources.bodies import raw_cells
 from pricechain.sources.marts import MART_ORDER, sort_columns
@@ -455,6 +455,23 @@ class PriceBuild:
         return proofs.orphan_references(t.staples, t.farm_items, t.wholesale_items, t.change_only_items, t.exclusions, t.geo_labels,
                                         t.geolocations, t.source_tables, self.conform_retail, self.stage_retail)
 
+    @cached_property
+    def declared_rules_audit(self) -> DataFrame:
+        t = self.t
+        return review.broken_rules({
+            "build_food_verdicts": self.food_verdicts, "build_growth_since_base": self.growth_since_base,
+            "build_price_changes_yearly": self.price_changes_yearly, "build_change_only_monthly": self.change_only_monthly,
+            "conform_retail": self.conform_retail, "staples": t.staples, "farm_items": t.farm_items, "wholesale_items": t.wholesale_items,
+            "change_only_items": t.change_only_items, "geo_labels": t.geo_labels, "claims": t.claims})
+
+    @cached_property
+    def squeeze_episodes(self) -> DataFrame:
+        return review.squeeze_episodes(self.farmer_share_monthly)
+
+    @cached_property
+    def exclusion_review(self) -> DataFrame:
+        return review.exclusion_review(self.farm_item_prices, self.basket_prices, self.t.exclusions)
+
     @cached_property
     def index_rebased_growth(self) -> DataFrame:
         return proofs.index_rebased_growth(self.growth_since_base, self.stage_cpi)

@@ -401,6 +401,21 @@ def index_rebased_growth(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).index_rebased_growth
 
 
+def declared_rules_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Values in marts and hand-kept tables that break the rules declared for them."""
+    return _build(spark, root).declared_rules_audit
+
+
+def squeeze_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which the farm price was down on a year earlier but the store price wasn't."""
+    return _build(spark, root).squeeze_episodes
+
+
+def exclusion_review(spark: SparkSession, root: str) -> DataFrame:
+    """Places and items whose farm prices suggest unlike units, beside the present exclusions."""
+    return _build(spark, root).exclusion_review
+
+
 def release_lineage(spark: SparkSession, root: str) -> DataFrame:
     """The downloads that each published share's farm, store and wholesale prices were read from."""
     return _build(spark, root).release_lineage
