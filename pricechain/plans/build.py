@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricechain.operators import chain, conform, history, proofs, quality, review, revisions, seasonal, staging, summaries, timeseries
+from pricechain.operators import chain, conform, diff, history, proofs, quality, review, revisions, seasonal, staging, summaries, timeseries
 from pricechain.sources import landing, releases
 from pricechain.sources.bodies import raw_cells
 from pricechain.sources.marts import MART_ORDER, sort_columns
@@ -39,7 +39,7 @@ class PriceBuild:
 
     def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None,
                  as_of: dt.date | None = None, materialize: str = "table", store: ModelStore | None = None,
-                 lake: str | None = None):
+                 lake: str | None = None, before: dt.date | None = None):
         if materialize not in MATERIALIZE_MODES:
             raise ValueError(f"materialize must be one of {MATERIALIZE_MODES}")
         self.spark = spark
@@ -53,11 +53,13 @@ class PriceBuild:
         #: reads release metadata only, never the bodies, and only kept bodies
         #: are fetched.  Without one, they are derived from the payload table.
         self.lake = lake if lake and landing.read_landed(spark, lake) is not None else None
+        #: With a day, the build knows only the releases of earlier days.
+        self.before = before
 
     @cached_property
     def store(self) -> ModelStore:
         extra = [landing.landed_path(self.lake)] if self.lake else []
-        return self._store or ModelStore(self.spark, self.root, extra_inputs=extra)
+        return self._store or ModelStore(self.spark, self.root, extra_inputs=extra, variant=str(self.before or ""))
 
     @cached_property
     def payload_bodies(self) -> DataFrame:
@@ -87,8 +89,11 @@ class PriceBuild:
     @cached_property
     def landed(self) -> DataFrame:
         if self.lake:
-            return landing.read_landed(self.spark, self.lake)
-        return releases.landed_releases(self.t.table_listing, self.t.release_payloads, self.t.source_tables)
+            landed = landing.read_landed(self.spark, self.lake)
+        else:
+            judged = ReleasePanels(self.spark, self.root).judged(self.t.release_payloads, self.t.source_tables)
+            landed = releases.landed_releases(self.t.table_listing, self.t.release_payloads, self.t.source_tables, judged)
+        return landed.where(F.to_date("released_at") < F.lit(self.before)) if self.before else landed
 
     @cached_property
     def new_releases(self) -> DataFrame:
@@ -455,6 +460,19 @@ class PriceBuild:
         return proofs.orphan_references(t.staples, t.farm_items, t.wholesale_items, t.change_only_items, t.exclusions, t.geo_labels,
                                         t.geolocations, t.source_tables, self.conform_retail, self.stage_retail)
 
+    @cached_property
+    def publication_diff(self) -> DataFrame:
+        """What the newest release day changes in the marts. The build without that day reads the same parsed releases."""
+        newest = self.catalog.agg(F.to_date(F.max("released_at"))).first()[0]
+        earlier = PriceBuild(self.spark, self.root, tables=self.t, as_of=self.as_of, materialize=self.materialize, lake=self.lake, before=newest)
+        if earlier.landed.isEmpty():
+            return self.spark.createDataFrame([], f"mart string, {diff.CHANGES}")
+        before, parts = earlier.marts(), []
+        for name, after in self.marts().items():
+            job, key, by = MART_KEYS[name]
+            parts.append(diff.table_changes(before[name], after, key, by).select(F.lit(job).alias("mart"), "*"))
+        return reduce(DataFrame.unionByName, parts)
+
     @cached_property
     def declared_rules_audit(self) -> DataFrame:
         t = self.t
@@ -493,6 +511,16 @@ class PriceBuild:
         }
 
 
+#: The job that builds a mart, what identifies its rows, and the column of few values that they are grouped by, if any.
+MART_KEYS: dict[str, tuple[str, list[str], str | None]] = {
+    "farmer_share_monthly": ("build_farmer_share_monthly", ["month", "geo_code", "staple"], "month"),
+    "food_verdicts": ("build_food_verdicts", ["staple"], None),
+    "price_changes_yearly": ("build_price_changes_yearly", ["staple"], None),
+    "growth_since_2018": ("build_growth_since_base", ["staple"], None),
+    "change_only_monthly": ("build_change_only_monthly", ["month", "staple"], "month"),
+    "seasonal_baseline": ("build_seasonal_baseline", ["staple", "calendar_month"], None),
+}
+
 #: Every data check and reconciliation of a build, in reporting order.
 CHECKS = (
     "check_unique_keys", "check_required_fields", "check_accepted_values", "check_unmapped_labels",

@@ -416,6 +416,11 @@ def exclusion_review(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).exclusion_review
 
 
+def publication_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the six marts that the newest release day adds, removes or changes."""
+    return _build(spark, root).publication_diff
+
+
 def release_lineage(spark: SparkSession, root: str) -> DataFrame:
     """The downloads that each published share's farm, store and wholesale prices were read from."""
     return _build(spark, root).release_lineage

@@ -85,15 +85,28 @@ def land_batch(spark: SparkSession, payloads: DataFrame, listing: DataFrame, sou
     return {"landed": landed, "quarantined": quarantined}
 
 
+def listed_by_now(spark: SparkSession, listing: DataFrame, source_tables: DataFrame, lake: str) -> DataFrame | None:
+    """Waiting payloads whose release is listed by now and not stored yet, or None.
+
+    They are found by their names alone; of those that have been landed since,
+    or still wait, no body is read.
+    """
+    path = pending_path(lake)
+    if not table_exists(spark, path):
+        return None
+    listed = releases.listed_releases(listing, source_tables).select("table_id", "updated")
+    names = spark.read.parquet(path).select("payload_id", "table_id", "updated").join(listed, ["table_id", "updated"], "left_semi")
+    ids = [row.payload_id for row in _not_stored(names, spark, landed_path(lake), ["table_id", "updated"]).select("payload_id").collect()]
+    return spark.read.parquet(path).where(F.col("payload_id").isin(ids)) if ids else None
+
+
 def land_arrivals(spark: SparkSession, arrivals: DataFrame, listing: DataFrame, source_tables: DataFrame, lake: str) -> dict:
     """Land payloads that are seen only once, together with earlier ones that waited for their listing row."""
     path = pending_path(lake)
-    if table_exists(spark, path):
-        # A repeated batch may hold payloads that already wait.
-        waiting = spark.read.parquet(path).join(arrivals.select("payload_id"), "payload_id", "left_anti")
-        outcome = land_batch(spark, arrivals.unionByName(waiting), listing, source_tables, lake)
-    else:
-        outcome = land_batch(spark, arrivals, listing, source_tables, lake)
+    ready = listed_by_now(spark, listing, source_tables, lake)
+    # A repeated batch may hold payloads that already wait.
+    together = arrivals if ready is None else arrivals.unionByName(ready.join(arrivals.select("payload_id"), "payload_id", "left_anti"))
+    outcome = land_batch(spark, together, listing, source_tables, lake)
     listed = releases.listed_releases(listing, source_tables).select("table_id", "updated")
     accepted = releases.accepted_payloads(arrivals, source_tables).join(listed, ["table_id", "updated"], "left_anti").select("payload_id")
     early = _not_stored(arrivals.join(accepted, "payload_id", "left_semi"), spark, path, ["payload_id"])
@@ -104,9 +117,8 @@ def land_arrivals(spark: SparkSession, arrivals: DataFrame, listing: DataFrame,
 
 def settle_pending(spark: SparkSession, listing: DataFrame, source_tables: DataFrame, lake: str) -> dict:
     """Land waiting payloads whose release is listed by now."""
-    if not table_exists(spark, pending_path(lake)):
-        return {"landed": 0, "quarantined": 0}
-    return land_batch(spark, spark.read.parquet(pending_path(lake)), listing, source_tables, lake)
+    ready = listed_by_now(spark, listing, source_tables, lake)
+    return {"landed": 0, "quarantined": 0} if ready is None else land_batch(spark, ready, listing, source_tables, lake)
 
 
 def land_releases(spark: SparkSession, root: str, lake: str) -> dict:

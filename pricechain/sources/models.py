@@ -73,13 +73,13 @@ def _code_signature() -> str:
 class ModelStore:
     """Materialized models of one build, under `<checkpoint dir>/models/<fingerprint>`."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None, extra_inputs: list[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, extra_inputs: list[str] = (), variant: str = ""):
         self.spark = spark
         digest = hashlib.sha1()
         inputs = [*_input_signature(spark, root)]
         for path in extra_inputs:
             inputs += _input_signature(spark, path)
-        for entry in [root, _code_signature(), *inputs]:
+        for entry in [root, _code_signature(), *inputs, variant]:
             digest.update(entry.encode("utf-8"))
         self.folder = f"{(base or checkpoint_dir(spark)).rstrip('/')}/models/{digest.hexdigest()[:20]}"
 

@@ -1,4 +1,4 @@
-"""Parsed releases, kept for good: each release's body is parsed once.
+"""Judged and parsed releases, kept for good: each body is read once to accept it, and parsed once.
 
 Releases never change once they are out, so their cells are stored in a lasting
 table, in one folder per table and release. A new release adds its own folder; a
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pricechain.functions import labels, values
 from pricechain.operators import staging
 from pricechain.session import checkpoint_dir
-from pricechain.sources import bodies
+from pricechain.sources import bodies, releases
 from pricechain.sources.models import table_exists
-from pricechain.sources.releases import RELEASE_TIME_FORMAT
+from pricechain.sources.releases import DEFAULT_LAYOUT, RELEASE_TIME_FORMAT, validate_payloads
 
 #: Per kind: how a body is parsed, and the columns its cells are stored with.
 PANELS: dict[str, tuple[Callable[..., DataFrame], str]] = {
@@ -34,11 +34,14 @@ PANELS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "cpi": (staging.stage_cpi, "commodity string, month date, geolocation string, cpi double"),
 }
 RELEASE = ["payload_id", "table_id", "updated", "n_bytes"]
+DOWNLOAD = ["payload_id", "table_id", "updated", "fetched_at"]
+JUDGED_SCHEMA = "payload_id bigint, table_id string, updated string, fetched_at timestamp_ntz, expected_layout string, accepted boolean, n_bytes bigint"
+JUDGED = [field.split()[0] for field in JUDGED_SCHEMA.split(", ")]
 
 
 def _parser_version() -> str:
     """Changes with the code that parses bodies, and with no other."""
-    source = b"".join(Path(module.__file__).read_bytes() for module in (bodies, labels, staging, values))
+    source = b"".join(Path(module.__file__).read_bytes() for module in (bodies, labels, releases, staging, values))
     return hashlib.sha1(source).hexdigest()[:8]
 
 
@@ -50,6 +53,25 @@ class ReleasePanels:
         name = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:20]
         self.folder = f"{checkpoint_dir(spark).rstrip('/')}/panels/{name}-{_parser_version()}"
 
+    def judged(self, payloads: DataFrame, source_tables: DataFrame) -> DataFrame:
+        """What `validate_payloads` says about each download. Only downloads that are new, or whose table has another layout now, are read."""
+        path = f"{self.folder}/judged"
+        known = self._judged(path)
+        layouts = source_tables.select("table_id", "layout")
+        present = payloads.select(*DOWNLOAD).join(layouts, "table_id", "left").withColumn("expected_layout", F.coalesce("layout", F.lit(DEFAULT_LAYOUT))).drop("layout")
+        key = [*DOWNLOAD, "expected_layout"]
+        new = [row[0] for row in present.join(known, key, "left_anti").select("payload_id").collect()]
+        if new:
+            validate_payloads(payloads.where(F.col("payload_id").isin(new)), source_tables).select(*JUDGED).write.mode("append").parquet(path)
+            known = self._judged(path)
+        return present.join(known, key)
+
+    def _judged(self, path: str) -> DataFrame:
+        if not table_exists(self.spark, path):
+            return self.spark.createDataFrame([], JUDGED_SCHEMA)
+        # Two runs may have judged the same download at the same time.
+        return self.spark.read.schema(JUDGED_SCHEMA).parquet(path).dropDuplicates([*DOWNLOAD, "expected_layout"])
+
     def listed(self, kind: str) -> DataFrame:
         """The releases whose cells are stored, with the parse (`batch`) to read them from."""
         path = f"{self.folder}/{kind}/releases"
@@ -58,11 +80,11 @@ class ReleasePanels:
         # Two runs may have parsed the same release at the same time.
         return self.spark.read.parquet(path).groupBy(*RELEASE).agg(F.min("batch").alias("batch"))
 
-    def read(self, kind: str, releases: DataFrame, payloads: DataFrame) -> DataFrame:
-        """All cells of `releases` (rows of the release catalog), with the catalog's columns; what isn't stored yet is parsed first."""
+    def read(self, kind: str, wanted: DataFrame, payloads: DataFrame) -> DataFrame:
+        """All cells of `wanted` (rows of the release catalog), with the catalog's columns; what isn't stored yet is parsed first."""
         parse, columns = PANELS[kind]
         cells = f"{self.folder}/{kind}/cells"
-        missing = releases.join(self.listed(kind), RELEASE, "left_anti").withColumn("kept", F.lit(True))
+        missing = wanted.join(self.listed(kind), RELEASE, "left_anti").withColumn("kept", F.lit(True))
         if not missing.isEmpty():
             batch = uuid.uuid4().hex
             parsed = parse(None, None, kept=bodies.kept_bodies(payloads, missing, (kind,)))
@@ -74,4 +96,4 @@ class ReleasePanels:
             stored = self.spark.createDataFrame([], f"{columns}, batch string, table_id string, updated string")
         else:
             stored = self.spark.read.schema(f"{columns}, batch string, table_id string, updated string").parquet(cells)
-        return stored.join(releases.join(self.listed(kind), RELEASE), ["batch", "table_id", "updated"]).drop("batch")
+        return stored.join(wanted.join(self.listed(kind), RELEASE), ["batch", "table_id", "updated"]).drop("batch")

@@ -118,15 +118,16 @@ def accepted_payloads(payloads: DataFrame, source_tables: DataFrame) -> DataFram
             .select("payload_id", "table_id", "updated", "fetched_at", "n_bytes"))
 
 
-def landed_releases(listing: DataFrame, payloads: DataFrame, source_tables: DataFrame) -> DataFrame:
+def landed_releases(listing: DataFrame, payloads: DataFrame, source_tables: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """One row per listed release with an accepted body: what the landing job stores.
 
     Of several accepted downloads of one release the earliest fetched wins,
     then the smallest payload id.  The choice is a hash aggregate on the
     release key (partial aggregation map-side), not a sort of the bodies.
+    `judged` holds what `validate_payloads` found, if that is known already.
     """
     releases = listed_releases(listing, source_tables).select("table_id", "updated").distinct()
-    accepted = accepted_payloads(payloads, source_tables)
+    accepted = accepted_payloads(payloads, source_tables) if judged is None else judged.where("accepted")
     winners = (accepted.join(releases, ["table_id", "updated"], "left_semi")
                .groupBy("table_id", "updated")
                .agg(F.min(F.struct("fetched_at", "payload_id", "n_bytes")).alias("w")))

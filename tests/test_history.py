@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricechain.plans import jobs
 from pricechain.plans.build import PriceBuild
 from pricechain.sources.panels import ReleasePanels
+from pricechain.sources.releases import validate_payloads
 
 
 def _same(left, right):
@@ -87,3 +88,16 @@ def test_a_new_release_is_the_only_one_parsed(spark, data_dir, tmp_path):
     assert newest.payload_id in {row.payload_id for row in added}
     assert not {row.payload_id for row in added} & {row.payload_id for row in parsed}
     assert staged.exceptAll(PriceBuild(spark, str(target), materialize="none").stage_retail).isEmpty()
+
+
+def test_only_new_downloads_are_judged(spark, data_dir, tmp_path):
+    tables = PriceBuild(spark, str(data_dir / "odd")).t
+    panels = ReleasePanels(spark, str(tmp_path / "a source of its own"))
+    old = tables.release_payloads.where("payload_id % 2 = 0")
+    assert panels.judged(old, tables.source_tables).count() == old.count()
+    # Bodies that were judged before can't be read any more.
+    gone = old.withColumn("content", F.raise_error(F.lit("read again")).cast("binary"))
+    new = tables.release_payloads.where("payload_id % 2 = 1")
+    judged = panels.judged(gone.unionByName(new), tables.source_tables)
+    expected = validate_payloads(tables.release_payloads, tables.source_tables)
+    assert {(r.payload_id, r.accepted, r.n_bytes) for r in judged.collect()} == {(r.payload_id, r.accepted, r.n_bytes) for r in expected.collect()}
