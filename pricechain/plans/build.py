@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricechain.operators import chain, conform, diff, history, proofs, quality, review, revisions, seasonal, staging, summaries, timeseries
+from pricechain.operators import chain, conform, diff, history, places, proofs, quality, review, revisions, seasonal, staging, summaries, timeseries
 from pricechain.sources import landing, releases
 from pricechain.sources.bodies import raw_cells
 from pricechain.sources.marts import MART_ORDER, sort_columns
@@ -486,6 +486,10 @@ class PriceBuild:
     def squeeze_episodes(self) -> DataFrame:
         return review.squeeze_episodes(self.farmer_share_monthly)
 
+    @cached_property
+    def regional_price_spread(self) -> DataFrame:
+        return places.regional_price_spread(self.conform_retail, self.t.geolocations)
+
     @cached_property
     def exclusion_review(self) -> DataFrame:
         return review.exclusion_review(self.farm_item_prices, self.basket_prices, self.t.exclusions)

@@ -421,6 +421,11 @@ def publication_diff(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).publication_diff
 
 
+def regional_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How each commodity's store price spreads over the provinces of every region and the nation."""
+    return _build(spark, root).regional_price_spread
+
+
 def release_lineage(spark: SparkSession, root: str) -> DataFrame:
     """The downloads that each published share's farm, store and wholesale prices were read from."""
     return _build(spark, root).release_lineage
