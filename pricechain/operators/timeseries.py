@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricechain.functions.values import change
+
 #: Base year of all "then" windows.
 BASE_YEAR = 2018
 
@@ -94,3 +96,43 @@ def rebase_series(shares: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     rebased = long.withColumn("_base", base)
     return rebased.select("staple", "month", "line", "value",
                           (F.try_divide(F.col("value"), F.nullif(F.col("_base"), F.lit(0.0))) - 1).alias("change"))
+
+
+#: The delays, in months, at which store prices are compared with farm prices.
+LAGS = range(7)
+
+#: Moves that differ by less are equal, and don't tell how two prices go together.
+SAME_MOVE = 1e-12
+
+
+def monthly_moves(prices: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each series' change from one calendar month to the next: keys, month, move.
+
+    Repeated rows of a month count as one with their mean price. Months whose
+    month before is missing, or has a price of 0, have no move.
+    """
+    months = prices.groupBy(*keys, "month").agg(F.avg(value).alias("price"))
+    order = Window.partitionBy(*keys).orderBy("month")
+    follows = F.add_months(F.lag("month").over(order), 1) == F.col("month")
+    moves = months.select(*keys, "month", F.when(follows, change(F.col("price"), F.lag("price").over(order))).alias("move"))
+    return moves.where("move is not null")
+
+
+def store_price_lag(farm: DataFrame, store: DataFrame) -> DataFrame:
+    """How closely store prices follow farm prices after 0 to 6 months, for every place and item.
+
+    A farm move is paired with the store move `lag` months later; `correlation`
+    is over all such pairs. It is missing where one side never varies. The farm
+    moves are repeated for each lag, so that one join finds all pairs. Quarterly
+    farm prices, and rows without a place, are left out.
+    """
+    series = ["geo_code", "staple"]
+    farm_moves = monthly_moves(farm.where("months_in_period = 1 and geo_code is not null"), series, "farmgate_equivalent")
+    store_moves = monthly_moves(store.where("geo_code is not null"), series, "price").withColumnRenamed("move", "store")
+    later = farm_moves.withColumn("lag", F.explode(F.array(*map(F.lit, LAGS)))).select(
+        *series, "lag", F.add_months("month", F.col("lag")).alias("month"), F.col("move").alias("farm"))
+    varies = [F.max(side) - F.min(side) > SAME_MOVE for side in ("farm", "store")]
+    # `corr` fails where a side is flat, since it divides before the result is looked at.
+    correlation = F.try_divide(F.covar_pop("farm", "store"), F.stddev_pop("farm") * F.stddev_pop("store"))
+    return later.join(store_moves, [*series, "month"]).groupBy(*series, "lag").agg(
+        F.count("*").alias("pairs"), F.when(varies[0] & varies[1], correlation).alias("correlation"))

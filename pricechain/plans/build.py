@@ -486,6 +486,10 @@ class PriceBuild:
     def squeeze_episodes(self) -> DataFrame:
         return review.squeeze_episodes(self.farmer_share_monthly)
 
+    @cached_property
+    def store_price_lag(self) -> DataFrame:
+        return timeseries.store_price_lag(self.farm_equivalent_prices, self.basket_prices)
+
     @cached_property
     def regional_price_spread(self) -> DataFrame:
         return places.regional_price_spread(self.conform_retail, self.t.geolocations)

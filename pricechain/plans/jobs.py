@@ -411,6 +411,11 @@ def squeeze_episodes(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).squeeze_episodes
 
 
+def store_price_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How closely store prices follow farm prices after 0 to 6 months, per place and item."""
+    return _build(spark, root).store_price_lag
+
+
 def exclusion_review(spark: SparkSession, root: str) -> DataFrame:
     """Places and items whose farm prices suggest unlike units, beside the present exclusions."""
     return _build(spark, root).exclusion_review
