@@ -119,9 +119,31 @@ def test_embeddings_match_all_pairs(table, size):
     rows = [(number, vector) for number, vector in enumerate(vectors + odd)]
     unit = np.array([*vectors, vectors[0]]) / np.linalg.norm([*vectors, vectors[0]], axis=1)[:, None]
     links = unit @ unit.T >= 0.9
-    got = {r.vec_id: r.n_links for r in embedding_duplicates.near_duplicates(table(rows, "vec_id long, embedding array<double>")).collect()}
+    reached = links.astype(float)
+    for _ in range(8):
+        reached = (reached @ reached > 0).astype(float)
+    got = {r.vec_id: r for r in embedding_duplicates.near_duplicates(table(rows, "vec_id long, embedding array<double>")).collect()}
     expected = dict(enumerate((links.sum(axis=1) - 1).tolist())) | {number: 0 for number in range(151, 157)}
-    assert sum(got.values()) >= 0.99 * sum(expected.values()) and all(got[number] <= expected[number] for number in expected)
+    assert sum(r.n_links for r in got.values()) >= 0.99 * sum(expected.values()) and all(got[number].n_links <= expected[number] for number in expected)
+    groups = dict(enumerate(reached.argmax(axis=1).tolist())) | {number: number for number in range(151, 157)}
+    assert {number: (r.component_id, r.kept) for number, r in got.items()} == {number: (group, group == number) for number, group in groups.items()}
+
+
+@pytest.mark.parametrize("size", [1, 2, 24, 200])
+def test_codes_estimate_inner_products(size):
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((400, size))
+    near = vectors + 0.4 * draw.standard_normal((400, size))
+    vectors, near = (side / np.linalg.norm(side, axis=1)[:, None] for side in (vectors, near))
+    first, second = embedding_duplicates.codes(vectors, 0), embedding_duplicates.codes(near, 1)
+    exact = vectors @ near.T
+    open_pairs = embedding_duplicates.may_reach(0.9, first, second, size)
+    assert open_pairs[exact >= 0.9].all()
+    if size >= 24:
+        errors = embedding_duplicates.estimates(first[0], second[0], size) / np.outer(first[1], second[1]) - exact
+        assert abs(errors.mean()) < 0.01 and abs(np.diag(errors).mean()) < 0.05
+    if size == 200:
+        assert open_pairs.sum() < 2 * (exact >= 0.9).sum() + 400
 
 
 def test_components_of_long_chains(table):
