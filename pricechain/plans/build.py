@@ -28,7 +28,7 @@ from pricechain.sources.bodies import raw_cells
 from pricechain.sources.marts import MART_ORDER, sort_columns
 from pricechain.sources.models import ModelStore
 from pricechain.sources.panels import ReleasePanels
-from pricechain.sources.tables import Tables
+from pricechain.sources.tables import RAW_TABLES, REFERENCE_TABLES, Tables
 
 #: How shared models are materialized: written tables, cached, or left lazy.
 MATERIALIZE_MODES = ("table", "persist", "none")
@@ -58,8 +58,12 @@ class PriceBuild:
 
     @cached_property
     def store(self) -> ModelStore:
-        extra = [landing.landed_path(self.lake)] if self.lake else []
-        return self._store or ModelStore(self.spark, self.root, extra_inputs=extra, variant=str(self.before or ""))
+        if self._store:
+            return self._store
+        inputs = {name: f"{self.t.root}/{name}.parquet" for name in (*RAW_TABLES, *REFERENCE_TABLES)}
+        if self.lake:
+            inputs |= dict.fromkeys(RAW_TABLES, landing.landed_path(self.lake))
+        return ModelStore(self.spark, inputs, MODEL_TABLES, variant=str(self.before or ""))
 
     @cached_property
     def payload_bodies(self) -> DataFrame:
@@ -519,6 +523,27 @@ class PriceBuild:
         }
 
 
+_RELEASES = (*RAW_TABLES, "source_tables")
+_STORE = (*_RELEASES, "geolocations", "staples")
+_FARM = (*_RELEASES, "farm_items", "geo_labels", "exclusions")
+_WHOLESALE = (*_RELEASES, "wholesale_items", "geo_labels")
+_SHARES = tuple(dict.fromkeys((*_STORE, *_FARM, *_WHOLESALE)))
+_ALL_PRICES = (*_SHARES, "change_only_items")
+
+#: The input tables that each stored model depends on. A model is built again when one of them changes.
+MODEL_TABLES: dict[str, tuple[str, ...]] = {
+    "catalog": _RELEASES,
+    "conform_retail": (*_RELEASES, "geolocations"),
+    **dict.fromkeys(("basket_prices", "seasonal_index", "seasonal_baseline"), _STORE),
+    "basket_prices_by_release": _STORE,
+    "farm_equivalent_prices": _FARM,
+    "farm_prices_by_release": _FARM,
+    "wholesale_item_prices": _WHOLESALE,
+    **dict.fromkeys(("farmer_share_monthly", "pass_through", "food_verdicts", "latest_split", "rounded_split", "move_asymmetry",
+                     "basket_choices", "basket_receipts"), _SHARES),
+    **dict.fromkeys(("change_only_monthly", "price_changes_yearly", "growth_since_base", "growth_lead"), _ALL_PRICES),
+}
+
 #: The job that builds a mart, what identifies its rows, and the column of few values that they are grouped by, if any.
 MART_KEYS: dict[str, tuple[str, list[str], str | None]] = {
     "farmer_share_monthly": ("build_farmer_share_monthly", ["month", "geo_code", "staple"], "month"),

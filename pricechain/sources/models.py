@@ -6,23 +6,29 @@ Reading back turns a long lineage into a plain scan: plans stay small, a lost
 executor recomputes nothing upstream, and builds over the same inputs with
 the same code reuse the tables instead of recomputing them.
 
-The store folder is named by a fingerprint of the input files (path, size,
-modification time) and of this library's source, so changed inputs or code
-never read stale tables.
+A model's folder is named by a fingerprint of the files of the tables it is made
+from (path, size, modification time) and of the code that makes models. Changed
+inputs or code so never read stale tables, and a change to one table rebuilds
+only the models that depend on it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricechain.session import checkpoint_dir
 
-_SUCCESS = "_SUCCESS"
+#: Marks a whole table. Spark's own marker can be switched off.
+_DONE = "_DONE"
+
+#: The parts of the library that make models.
+_MODEL_CODE = ("functions", "operators", "sources", "plans/build.py")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -62,42 +68,57 @@ def files_version(spark: SparkSession, pattern: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
 
 
+@cache
 def _code_signature() -> str:
     digest = hashlib.sha1()
     package = Path(__file__).resolve().parent.parent
-    for source in sorted(package.rglob("*.py")):
-        digest.update(source.read_bytes())
+    for part in _MODEL_CODE:
+        for source in sorted((package / part).rglob("*.py")) or [package / part]:
+            digest.update(source.read_bytes())
     return digest.hexdigest()
 
 
 class ModelStore:
-    """Materialized models of one build, under `<checkpoint dir>/models/<fingerprint>`."""
+    """Materialized models, each under `<checkpoint dir>/models/<name>-<fingerprint>`.
+
+    `inputs` has the path of each input table by its name, and `reads` the
+    tables that a model depends on, by itself or through other models. A model
+    that isn't in `reads` depends on all inputs. `variant` keeps builds apart
+    that make other models from the same tables.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None, extra_inputs: list[str] = (), variant: str = ""):
+    def __init__(self, spark: SparkSession, inputs: Mapping[str, str], reads: Mapping[str, Sequence[str]] | None = None,
+                 variant: str = "", base: str | None = None):
         self.spark = spark
-        digest = hashlib.sha1()
-        inputs = [*_input_signature(spark, root)]
-        for path in extra_inputs:
-            inputs += _input_signature(spark, path)
-        for entry in [root, _code_signature(), *inputs, variant]:
-            digest.update(entry.encode("utf-8"))
-        self.folder = f"{(base or checkpoint_dir(spark)).rstrip('/')}/models/{digest.hexdigest()[:20]}"
+        self.reads = reads or {}
+        self.variant = variant
+        self.base = f"{(base or checkpoint_dir(spark)).rstrip('/')}/models"
+        self._versions = {name: f"{path}|{files_version(spark, path)}" for name, path in inputs.items()}
+
+    def folder(self, name: str) -> str:
+        """Where the model `name` is kept for the present inputs."""
+        versions = [self._versions[table] for table in sorted(self.reads.get(name, self._versions))]
+        digest = hashlib.sha1("\n".join([_code_signature(), self.variant, *versions]).encode("utf-8"))
+        return f"{self.base}/{name}-{digest.hexdigest()[:20]}"
 
     def materialize(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write the model `name` once (unless already written) and read it back.
 
         Each write goes to a fresh attempt folder and nothing is ever deleted:
-        an attempt stopped half-way has no `_SUCCESS` marker and is ignored,
-        and readers take the first completed attempt.
+        an attempt stopped half-way has no marker and is ignored, and readers
+        take the first completed attempt.
         """
-        done = self._completed(name)
+        folder = self.folder(name)
+        done = self._completed(folder)
         if done is None:
-            done = f"{self.folder}/{name}/attempt={uuid.uuid4().hex}"
+            done = f"{folder}/attempt={uuid.uuid4().hex}"
             build().write.mode("errorifexists").parquet(done)
+            fs, marker = _hadoop_fs(self.spark, f"{done}/{_DONE}")
+            fs.create(marker).close()
         return self.spark.read.parquet(done)
 
-    def _completed(self, name: str) -> str | None:
-        fs, pattern = _hadoop_fs(self.spark, f"{self.folder}/{name}/attempt=*/{_SUCCESS}")
+    def _completed(self, folder: str) -> str | None:
+        fs, pattern = _hadoop_fs(self.spark, f"{folder}/attempt=*/{_DONE}")
         found = fs.globStatus(pattern)
         if not found:
             return None
