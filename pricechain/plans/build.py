@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricechain.operators import chain, conform, diff, history, places, proofs, quality, review, revisions, seasonal, staging, summaries, timeseries
+from pricechain.operators import chain, conform, diff, history, places, proofs, quality, review, revisions, seasonal, sketches, staging, summaries, timeseries
 from pricechain.sources import landing, releases
 from pricechain.sources.bodies import raw_cells
 from pricechain.sources.marts import MART_ORDER, sort_columns
@@ -498,6 +498,12 @@ class PriceBuild:
     def regional_price_spread(self) -> DataFrame:
         return places.regional_price_spread(self.conform_retail, self.t.geolocations)
 
+    @cached_property
+    def yearly_price_spread(self) -> DataFrame:
+        newest = self.catalog.where("kind = 'retail' and kept and snapshot_rank = 1")
+        monthly = ReleasePanels(self.spark, self.lake or self.root).price_sketches(newest, self.payload_bodies)
+        return sketches.merged_spread(monthly, ["commodity", F.year("month").alias("year")])
+
     @cached_property
     def exclusion_review(self) -> DataFrame:
         return review.exclusion_review(self.farm_item_prices, self.basket_prices, self.t.exclusions)

@@ -431,6 +431,11 @@ def regional_price_spread(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).regional_price_spread
 
 
+def yearly_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How each commodity's store prices spread over all provinces and months of a year, from stored sketches of each release."""
+    return _build(spark, root).yearly_price_spread
+
+
 def release_lineage(spark: SparkSession, root: str) -> DataFrame:
     """The downloads that each published share's farm, store and wholesale prices were read from."""
     return _build(spark, root).release_lineage

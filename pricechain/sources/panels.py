@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricechain.functions import labels, values
-from pricechain.operators import staging
+from pricechain.operators import sketches, staging
 from pricechain.session import checkpoint_dir
 from pricechain.sources import bodies, releases
 from pricechain.sources.models import table_exists
@@ -33,6 +33,7 @@ PANELS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "wholesale": (staging.stage_wholesale, "geolocation string, geo_label string, geo_level string, commodity string, month date, price double"),
     "cpi": (staging.stage_cpi, "commodity string, month date, geolocation string, cpi double"),
 }
+SKETCH_COLUMNS = "commodity string, month date, prices bigint, sketch binary"
 RELEASE = ["payload_id", "table_id", "updated", "n_bytes"]
 DOWNLOAD = ["payload_id", "table_id", "updated", "fetched_at"]
 JUDGED_SCHEMA = "payload_id bigint, table_id string, updated string, fetched_at timestamp_ntz, expected_layout string, accepted boolean, n_bytes bigint"
@@ -40,8 +41,8 @@ JUDGED = [field.split()[0] for field in JUDGED_SCHEMA.split(", ")]
 
 
 def _parser_version() -> str:
-    """Changes with the code that parses bodies, and with no other."""
-    source = b"".join(Path(module.__file__).read_bytes() for module in (bodies, labels, releases, staging, values))
+    """Changes with the code that parses or sketches bodies, and with no other."""
+    source = b"".join(Path(module.__file__).read_bytes() for module in (bodies, labels, releases, sketches, staging, values))
     return hashlib.sha1(source).hexdigest()[:8]
 
 
@@ -83,14 +84,25 @@ class ReleasePanels:
     def read(self, kind: str, wanted: DataFrame, payloads: DataFrame) -> DataFrame:
         """All cells of `wanted` (rows of the release catalog), with the catalog's columns; what isn't stored yet is parsed first."""
         parse, columns = PANELS[kind]
+
+        def cells(missing: DataFrame) -> DataFrame:
+            parsed = parse(None, None, kept=bodies.kept_bodies(payloads, missing.withColumn("kept", F.lit(True)), (kind,)))
+            return parsed.withColumn("updated", F.date_format("released_at", RELEASE_TIME_FORMAT)).drop("snapshot_rank", "released_at")
+
+        return self._stored(kind, columns, wanted, cells)
+
+    def price_sketches(self, wanted: DataFrame, payloads: DataFrame) -> DataFrame:
+        """A quantile sketch of each commodity's province prices, per month of each wanted retail release. Releases are sketched once."""
+        return self._stored("retail-sketches", SKETCH_COLUMNS, wanted, lambda missing: sketches.monthly_sketches(self.read("retail", missing, payloads)))
+
+    def _stored(self, kind: str, columns: str, wanted: DataFrame, make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored rows of the wanted releases. `make` gives those of the releases that aren't stored yet, with table_id and updated."""
         cells = f"{self.folder}/{kind}/cells"
-        missing = wanted.join(self.listed(kind), RELEASE, "left_anti").withColumn("kept", F.lit(True))
+        missing = wanted.join(self.listed(kind), RELEASE, "left_anti")
         if not missing.isEmpty():
             batch = uuid.uuid4().hex
-            parsed = parse(None, None, kept=bodies.kept_bodies(payloads, missing, (kind,)))
             # Many tasks parse a body; rebalanced, its cells end up in few files of a good size.
-            (parsed.withColumn("updated", F.date_format("released_at", RELEASE_TIME_FORMAT)).drop("snapshot_rank", "released_at")
-             .hint("rebalance", "table_id", "updated").write.partitionBy("table_id", "updated").parquet(f"{cells}/batch={batch}"))
+            make(missing).hint("rebalance", "table_id", "updated").write.partitionBy("table_id", "updated").parquet(f"{cells}/batch={batch}")
             missing.select(*RELEASE, F.lit(batch).alias("batch")).coalesce(1).write.mode("append").parquet(f"{self.folder}/{kind}/releases")
         if not table_exists(self.spark, f"{cells}/batch=*/table_id=*/updated=*"):
             stored = self.spark.createDataFrame([], f"{columns}, batch string, table_id string, updated string")
