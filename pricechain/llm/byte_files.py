@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_rows(rows: DataFrame, path: str, ending: str) -> None:
-    """Write the one binary column of `rows` to files under `path`; `ending` follows each row."""
+#: Readers take a file as a whole, so it has to fit in little memory.
+FILE_BYTES = 256 << 20
+
+
+def write_rows(rows: DataFrame, path: str, ending: str, most: int) -> None:
+    """Write the one binary column of `rows` to files under `path`, `most` rows to a file; `ending` follows each row."""
     column = rows.columns[0]
-    rows.select(F.col(column).cast("string").alias("value")).write.option("lineSep", ending).text(path)
+    rows.select(F.col(column).cast("string").alias("value")).write.option("lineSep", ending).option("maxRecordsPerFile", most).text(path)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

@@ -100,7 +100,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     found = written(map_batches(texts.where("doc_id is not null"), lambda b: _seed_rows(b, length),
                                 "doc_id long, text_key int, seed long, around long, first int, last int"), "seeds")
-    repeated = found.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed")
+    # What is joined to all seeds is written first: only then can Spark split the rows of a very common one.
+    repeated = written(found.groupBy("seed").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("seed"), "common-seeds")
     found = written(found.join(repeated, "seed"), "repeated-seeds")
 
     stretches = written(found.groupBy("seed", "around").agg(F.min("doc_id").alias("source")), "stretches")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricechain.llm.byte_files import read_files, write_rows
+from pricechain.llm.byte_files import FILE_BYTES, read_files, write_rows
 from pricechain.llm.store import fresh_folder, written
 
 COUNTS = np.array([3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -171,14 +171,15 @@ def _chunk_encoder(definition: str) -> ChunkEncoder:
     return ChunkEncoder(definition)
 
 
-def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int = 1) -> None:
+def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int = 1, file_bytes: int = FILE_BYTES) -> None:
     """Encode each text, append `end_id`, and write all ids to files under `path`, in ascending doc_id order.
 
     `tokenizer` is the local path of a tokenizers file that ignores case and drops
     white space. Texts are sorted before they are encoded. A missing or empty
     text has the end id alone. Rows that repeat a doc_id are all written, next
     to one another. Rows without a doc_id have no place in the order and are
-    left out.
+    left out. A file takes up to `file_bytes`, or a single block; only very long
+    documents, which are never split, make it larger.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     ordered = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
@@ -198,7 +199,8 @@ def write_tokens(documents: DataFrame, tokenizer: str, path: str, end_id: int =
         if docs:
             yield pa.RecordBatch.from_pydict({"block": [write_block(docs, ids)]})
 
-    write_rows(ordered.mapInArrow(run, "block binary"), path, "\n")
+    # An id takes less than 4 bytes on average, its share of the index included.
+    write_rows(ordered.mapInArrow(run, "block binary"), path, "\n", max(1, file_bytes // (4 * BLOCK_IDS)))
 
 
 def token_index(spark, path: str) -> DataFrame:
@@ -219,7 +221,7 @@ def token_index(spark, path: str) -> DataFrame:
     rows = written(read_files(spark, path).mapInArrow(run, "path string, doc_id long, place long, n_tokens long, ids_crc32 long"), "token-index")
     files = rows.groupBy("path").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n"))
     # One row per file: their number is the corpus size over the size of a file.
-    order = Window.orderBy("first", "path").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.orderBy("first", F.length("path"), "path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("path", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("offset"))
     return rows.join(offsets, "path").select("doc_id", (F.col("offset") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 

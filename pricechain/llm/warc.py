@@ -2,7 +2,8 @@
 
 Each capture is written as three records: the request, the response or a
 revisit of an equal response, and metadata. All three are gzip members of their
-own, as archives have them, in one row that Spark commits with its task.
+own, as archives have them. Spark writes them in rows of some megabytes, and
+commits them with their task.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pricechain.llm.byte_files import read_files, write_rows
-from pricechain.llm.store import fresh_folder, map_batches
+from pricechain.llm.byte_files import FILE_BYTES, read_files, write_rows
+from pricechain.llm.store import fresh_folder, map_batches, written
 
 LEAST_REVISITED = 100
+PARTS = 64  # of a file
 RECORD = ("path string, record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, nth int, "
           "fields map<string,string>, payload_bytes long, payload_sha256 string, payload binary")
 
@@ -62,19 +64,34 @@ def _capture(row: dict, date: str) -> bytes:
     return (out if out[-1] == 0 else out + gzip.compress(b"", mtime=0))[:-1]
 
 
-def write_captures(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
+def _parts(batch: pa.RecordBatch, date: str, size: int) -> pa.RecordBatch:
+    """The captures of some pages, put together to parts of about `size` bytes."""
+    parts, part, total = [], [], 0
+    for row in batch.to_pylist():
+        part.append(_capture(row, date))
+        total += len(part[-1])
+        if total >= size:
+            parts.append(b"\0".join(part))
+            part, total = [], 0
+    return pa.RecordBatch.from_pydict({"part": pa.array(parts + [b"\0".join(part)] * bool(part), pa.binary())})
+
+
+def write_captures(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> None:
     """Write pages (page_id, url, html) as archives under `path`.
 
     Of pages with equal html of 100 bytes or more, the one with the smallest
     page_id has a response record; the others revisit it. Missing html is an
     empty payload, a missing url is left out. Rows that repeat a page_id are
-    all written; rows without one are not.
+    all written; rows without one are not. A file takes up to about `file_bytes`;
+    only very long pages, which are never split, make it larger.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html"))
     pages = pages.where("page_id is not null").withColumn("digest", F.sha2("html", 256))
     sources = pages.where(F.octet_length("html") >= LEAST_REVISITED).groupBy("digest").agg(F.min("page_id").alias("source"), F.count("*").alias("n"))
-    joined = pages.join(sources.where("n > 1").drop("n"), "digest", "left").select("page_id", "url", "html", "digest", "source")
-    write_rows(map_batches(joined, lambda b: pa.RecordBatch.from_pydict({"record": [_capture(row, date) for row in b.to_pylist()]}), "record binary"), path, "\0")
+    # Written first: then Spark knows its size, and can split the pages of a very common digest.
+    repeated = written(sources.where("n > 1").drop("n"), "repeated-pages")
+    joined = pages.join(repeated, "digest", "left").select("page_id", "url", "html", "digest", "source")
+    write_rows(map_batches(joined, lambda b: _parts(b, date, file_bytes // PARTS), "part binary"), path, "\0", PARTS)
 
 
 def parse(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -107,8 +124,11 @@ def _row(headers: dict[str, str], block: bytes) -> dict:
     }
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives under `path`. A revisit's payload size and digest are those that it names."""
+def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """All records of the archives under `path`. A revisit's payload size and digest are those that it names.
+
+    Without `payloads`, these are read but not returned: their size and digest tell enough for an index.
+    """
     schema = to_arrow_schema(StructType.fromDDL(RECORD))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +140,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     for headers, block in parse(io.BufferedReader(stream, 1 << 18)):
                         key = (headers.get("warc-type") in ("response", "revisit"), headers.get("warc-record-id"))
                         seen[key] += 1
-                        rows.append(_row(headers, block) | {"path": file, "nth": seen[key]})
+                        row = _row(headers, block) | {"path": file, "nth": seen[key]}
+                        rows.append(row if payloads else row | {"payload": None})
                         size += len(block)
                         if size > 4 << 20:
                             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -161,7 +182,8 @@ def round_trip(pages: DataFrame) -> DataFrame:
     """
     path = fresh_folder(pages.sparkSession, "archives")
     write_captures(pages, path)
-    return captures(read_records(pages.sparkSession, path)).select(
+    records = written(read_records(pages.sparkSession, path, payloads=False), "records")
+    return captures(records).select(
         F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_sha256").alias("payload_digest"), F.col("response.record_type").alias("record_type"),
         F.when(F.col("response.record_type") == "revisit", F.col("metadata.fields")["same-as-page"].cast("long")).alias("refers_to"))

@@ -36,6 +36,15 @@ def test_token_files_hold_the_librarys_ids_in_order(table, tokenizers):
     assert sorted(map(tuple, token_files.round_trip(table(rows, "doc_id long, text string"), path).collect())) == expected
 
 
+def test_token_files_stay_small_and_in_order(spark, table, tokenizers, tmp_path):
+    rows = [(doc, "the cat " * 40_000) for doc in (7, 3, 5, 3)]
+    token_files.write_tokens(table(rows, "doc_id long, text string").coalesce(1), f"{tokenizers}/word_bpe_49k.json", f"{tmp_path}/tokens", file_bytes=1 << 18)
+    files = list((tmp_path / "tokens").glob("part-*"))
+    assert len(files) == 4 and all(file.stat().st_size <= 1 << 18 for file in files)
+    got = sorted((r.start, r.doc_id, r.n_tokens) for r in token_files.token_index(spark, f"{tmp_path}/tokens").collect())
+    assert got == [(80_001 * place, doc, 80_001) for place, doc in enumerate((3, 3, 5, 7))]
+
+
 def test_marks_that_normalising_splits_off_stay_with_punctuation(tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
     with open(path, encoding="utf-8") as file:
@@ -81,6 +90,17 @@ def test_archives_give_back_every_page(table):
     assert sorted(map(str, map(tuple, warc.round_trip(table(pages, "page_id long, url string, html string")).collect()))) == sorted(map(str, expected))
 
 
+def test_archives_stay_small(spark, table, tmp_path):
+    draw = random.Random(4)
+    pages = table([(page, "u", draw.randbytes(2000).hex()) for page in range(500)], "page_id long, url string, html string")
+    warc.write_captures(pages.coalesce(1), f"{tmp_path}/archives", file_bytes=300_000)
+    files = list((tmp_path / "archives").glob("part-*"))
+    assert len(files) >= 4 and all(file.stat().st_size <= 600_000 for file in files)
+    records = warc.read_records(spark, f"{tmp_path}/archives", payloads=False)
+    assert records.count() == 1500 and records.where("payload is not null").isEmpty()
+    assert warc.captures(records).where("request is not null and metadata is not null").count() == 500
+
+
 def test_captures_are_put_together_across_files(spark, table, tmp_path):
     pages = table([(1, "http://a", "<p>one</p>"), (2, "http://b", "<p>two</p>")], "page_id long, url string, html string")
     warc.write_captures(pages, f"{tmp_path}/archives")
