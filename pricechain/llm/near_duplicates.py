@@ -212,7 +212,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     """
     rows = written(sketches(documents, size), "sketches")
     known = rows.where("doc_id is not null and digest is not null")
-    classes = known.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    # Written before the joins: only then can Spark split the rows of a text with very many copies.
+    classes = written(known.groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
     copies = known.join(classes, "digest").where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     heads = written(known.join(classes, "digest").where("doc_id = id").dropDuplicates(["digest"]).select("id", "bands", "signature"), "heads")
 
