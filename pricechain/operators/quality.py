@@ -59,17 +59,21 @@ def check_unique(df: DataFrame, keys: list[str], model: str) -> DataFrame:
 
 def check_not_null(df: DataFrame, cols: list[str], model: str) -> DataFrame:
     """Columns with nulls, one row each with the number of such rows (a single pass)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    return _null_counts(df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]), cols, model)
+
+
+def _null_counts(counts: DataFrame, cols: list[str], model: str) -> DataFrame:
+    """One row for each column that has nulls, from a row with the number of nulls of each."""
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("nulls")) for c in cols]))
     return (counts.select(stacked.alias("_c"))
             .select(F.lit(model).alias("model"), "_c.column", "_c.nulls")
             .filter(F.col("nulls") > 0))
 
 
-def check_accepted_values(df: DataFrame, col: str, values: Iterable[str], model: str) -> DataFrame:
-    """Non-null values outside an allowed set (exact, case-sensitive), with counts."""
+def check_accepted_values(df: DataFrame, col: str, values: Iterable[str], model: str, weight: str | None = None) -> DataFrame:
+    """Non-null values outside an allowed set (exact, case-sensitive), with counts. A row may stand for several: `weight` has their number."""
     bad = df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values))
-    return bad.groupBy(F.col(col).cast("string").alias("value")).agg(F.count("*").alias("n")).select(
+    return bad.groupBy(F.col(col).cast("string").alias("value")).agg((F.sum(weight) if weight else F.count("*")).alias("n")).select(
         F.lit(model).alias("model"), F.lit(col).alias("column"), "value", "n")
 
 
@@ -100,20 +104,31 @@ def compare(actual: DataFrame, expected: DataFrame, keys: list[str], values: lis
 
     a, e = per_key(actual, "a"), per_key(expected, "e")
     joined = a.join(e, keys, "full")
-    missing = joined.filter(F.col("_in_a").isNull() | F.col("_in_e").isNull()).select(
-        *keys, F.when(F.col("_in_a").isNull(), F.lit("mart")).otherwise(F.lit("expected")).alias("side"),
-        F.lit(None).cast("string").alias("column"))
-    both = joined.filter(F.col("_in_a") & F.col("_in_e"))
-    diffs = F.explode(F.array(*[
+    def problem(side: Column, column: Column) -> Column:
+        return F.struct(side.cast("string").alias("side"), column.cast("string").alias("column"))
+
+    missing = F.when(F.col("_in_a").isNull(), F.lit("mart")).when(F.col("_in_e").isNull(), F.lit("expected"))
+    differing = F.array_compact(F.array(*[
         F.when(tolerance_differs(F.col(f"_a_low_{v}"), F.col(f"_e_low_{v}"), tol)
-               | tolerance_differs(F.col(f"_a_high_{v}"), F.col(f"_e_high_{v}"), tol), F.lit(v)) for v in values]))
-    differing = (both.select(*keys, diffs.alias("column")).filter(F.col("column").isNotNull())
-                 .select(*keys, F.lit(None).cast("string").alias("side"), "column"))
-    return missing.unionByName(differing)
+               | tolerance_differs(F.col(f"_a_high_{v}"), F.col(f"_e_high_{v}"), tol), problem(F.lit(None), F.lit(v))) for v in values]))
+    return joined.select(*keys, F.inline(F.when(missing.isNotNull(), F.array(problem(missing, F.lit(None)))).otherwise(differing)))
 
 
 # -- named checks -----------------------------------------------------------
 
+RETAIL_REQUIRED = ["table_id", "geolocation", "commodity", "month", "released_at"]
+
+
+def retail_counts(stage_retail: DataFrame) -> DataFrame:
+    """What most checks ask of the staged retail panel, from one pass over it.
+
+    One row per release and place, with its number of cells, of filled cells,
+    and of nulls in each required column (`no_<column>`).
+    """
+    return stage_retail.groupBy("table_id", "snapshot_rank", "geolocation", "geo_level").agg(
+        F.count("*").alias("cells"), F.count("price").alias("filled"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in RETAIL_REQUIRED])
+
+
 def check_unique_keys(stage_retail: DataFrame, basket: DataFrame, shares: DataFrame) -> DataFrame:
     return (check_unique(stage_retail, ["table_id", "snapshot_rank", "geolocation", "commodity", "month"],
                          "stage_retail")
@@ -121,18 +136,19 @@ def check_unique_keys(stage_retail: DataFrame, basket: DataFrame, shares: DataFr
             .unionByName(check_unique(shares, ["month", "geo_code", "staple"], "farmer_share")))
 
 
-def check_required_fields(stage_retail: DataFrame, conformed: DataFrame, shares: DataFrame) -> DataFrame:
-    return (check_not_null(stage_retail, ["table_id", "geolocation", "commodity", "month", "released_at"],
-                           "stage_retail")
+def check_required_fields(retail: DataFrame, conformed: DataFrame, shares: DataFrame) -> DataFrame:
+    """Required columns with nulls. `retail` is what `retail_counts` gives."""
+    return (_null_counts(retail.agg(*[F.sum(f"no_{c}").alias(c) for c in RETAIL_REQUIRED]), RETAIL_REQUIRED, "stage_retail")
             .unionByName(check_not_null(conformed, ["geo_code"], "conform_retail"))
             .unionByName(check_not_null(shares, ["month", "geo_code", "staple", "farmgate_price", "retail_price",
                                                  "farmer_share"], "build_farmer_share_monthly")))
 
 
-def check_accepted(geolocations: DataFrame, staples: DataFrame, stage_retail: DataFrame) -> DataFrame:
+def check_accepted(geolocations: DataFrame, staples: DataFrame, retail: DataFrame) -> DataFrame:
+    """Place levels and units outside their allowed sets. `retail` is what `retail_counts` gives."""
     return (check_accepted_values(geolocations, "geo_level", GEO_LEVELS, "geolocations")
             .unionByName(check_accepted_values(staples, "unit", UNITS, "staples"))
-            .unionByName(check_accepted_values(stage_retail, "geo_level", GEO_LEVELS, "stage_retail")))
+            .unionByName(check_accepted_values(retail, "geo_level", GEO_LEVELS, "stage_retail", "cells")))
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -255,12 +271,10 @@ def check_share_above_one(shares: DataFrame) -> DataFrame:
         "month", "geo_code", "staple", "farmer_share")
 
 
-def check_fill_drop(stage_retail: DataFrame, floor: float = FILL_FLOOR) -> DataFrame:
-    """Retail tables whose newest release has under `floor` of the previous release's filled cells."""
-    filled = F.col("price").isNotNull()
-    counts = stage_retail.groupBy("table_id").agg(
-        F.count_if(filled & (F.col("snapshot_rank") == 1)).alias("latest"),
-        F.count_if(filled & (F.col("snapshot_rank") == 2)).alias("previous"))
+def check_fill_drop(retail: DataFrame, floor: float = FILL_FLOOR) -> DataFrame:
+    """Retail tables whose newest release has under `floor` of the previous release's filled cells. `retail` is what `retail_counts` gives."""
+    counts = retail.groupBy("table_id").agg(*[
+        F.sum(F.when(F.col("snapshot_rank") == rank, F.col("filled")).otherwise(0)).alias(name) for rank, name in ((1, "latest"), (2, "previous"))])
     return counts.filter((F.col("previous") > 0) & (F.col("latest") < F.lit(floor) * F.col("previous")))
 
 
@@ -537,14 +551,15 @@ def quality_gate(checks: dict[str, DataFrame]) -> DataFrame:
     checks that share models share their scans and shuffles.
     """
     rows = None
-    for name, df in checks.items():
+    for place, (name, df) in enumerate(checks.items()):
         severity = "warn" if name in WARN_CHECKS else "error"
         one = df.agg(F.count("*").alias("violations")).select(
-            F.lit(name).alias("check"), F.col("violations").cast("bigint").alias("violations"),
-            F.lit(severity).alias("severity"))
+            F.lit(place).alias("place"), F.lit(name).alias("check"), F.col("violations").cast("bigint").alias("violations"),
+            F.lit(severity).alias("severity"), (F.col("violations") > 0).alias("failed"))
         rows = one if rows is None else rows.unionByName(one)
-    rows = rows.withColumn("failed", F.col("violations") > 0)
-    publish = rows.agg(F.count_if((F.col("severity") == "error") & F.col("failed")).cast("bigint").alias("violations")).select(
-        F.lit("publish").alias("check"), "violations", F.lit(None).cast("string").alias("severity"),
-        (F.col("violations") > 0).alias("failed"))
-    return rows.unionByName(publish)
+    # One row per check fits in an array, which the decision is read from without counting anything twice.
+    every = rows.agg(F.array_sort(F.collect_list(F.struct(*rows.columns))).alias("checks"))
+    errors = F.size(F.filter("checks", lambda row: (row["severity"] == "error") & row["failed"]))
+    publish = F.struct(F.lit(len(checks)).alias("place"), F.lit("publish").alias("check"), errors.cast("bigint").alias("violations"),
+                       F.lit(None).cast("string").alias("severity"), (errors > 0).alias("failed"))
+    return every.select(F.inline(F.concat("checks", F.array(publish)))).drop("place")

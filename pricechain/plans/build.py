@@ -359,32 +359,36 @@ class PriceBuild:
         """A data check or reconciliation by name; see `CHECKS`."""
         return getattr(self, name)
 
+    @cached_property
+    def retail_counts(self) -> DataFrame:
+        return self.keep("retail_counts", lambda: quality.retail_counts(self.stage_retail))
+
     @cached_property
     def check_unique_keys(self) -> DataFrame:
         return quality.check_unique_keys(self.stage_retail, self.basket_prices, self.farmer_share_monthly)
 
     @cached_property
     def check_required_fields(self) -> DataFrame:
-        return quality.check_required_fields(self.stage_retail, self.conform_retail, self.farmer_share_monthly)
+        return quality.check_required_fields(self.retail_counts, self.conform_retail, self.farmer_share_monthly)
 
     @cached_property
     def check_accepted_values(self) -> DataFrame:
-        return quality.check_accepted(self.t.geolocations, self.t.staples, self.stage_retail)
+        return quality.check_accepted(self.t.geolocations, self.t.staples, self.retail_counts)
 
     @cached_property
     def check_unmapped_labels(self) -> DataFrame:
-        return quality.check_unmapped_labels(self.stage_retail, self.stage_farmgate, self.stage_wholesale,
+        return quality.check_unmapped_labels(self.retail_counts, self.stage_farmgate, self.stage_wholesale,
                                              self.t.geolocations, self.t.geo_labels, self.t.farm_items,
                                              self.t.wholesale_items)
 
     @cached_property
     def check_expected_present(self) -> DataFrame:
-        return quality.check_expected_present(self.t.source_tables, self.stage_retail, self.stage_farmgate,
+        return quality.check_expected_present(self.t.source_tables, self.retail_counts, self.stage_farmgate,
                                               self.stage_wholesale, self.stage_cpi, self.t.farm_items)
 
     @cached_property
     def check_geography_complete(self) -> DataFrame:
-        return quality.check_geography_complete(self.t.source_tables, self.t.geolocations, self.stage_retail)
+        return quality.check_geography_complete(self.t.source_tables, self.t.geolocations, self.retail_counts)
 
     @cached_property
     def check_basket_complete(self) -> DataFrame:
@@ -404,7 +408,7 @@ class PriceBuild:
 
     @cached_property
     def check_fill_drop(self) -> DataFrame:
-        return quality.check_fill_drop(self.stage_retail)
+        return quality.check_fill_drop(self.retail_counts)
 
     @cached_property
     def check_spot_values(self) -> DataFrame:
@@ -539,6 +543,7 @@ _ALL_PRICES = (*_SHARES, "change_only_items")
 #: The input tables that each stored model depends on. A model is built again when one of them changes.
 MODEL_TABLES: dict[str, tuple[str, ...]] = {
     "catalog": _RELEASES,
+    "retail_counts": _RELEASES,
     "conform_retail": (*_RELEASES, "geolocations"),
     **dict.fromkeys(("basket_prices", "seasonal_index", "seasonal_baseline"), _STORE),
     "basket_prices_by_release": _STORE,

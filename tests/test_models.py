@@ -28,7 +28,7 @@ def test_every_stored_model_is_listed(spark, small_root):
 
     build = Listing(spark, small_root, materialize="none")
     build.marts()
-    for name in ("headline_summary", "basket_periods"):
+    for name in ("headline_summary", "basket_periods", "retail_counts"):
         getattr(build, name)
     assert {name for name in kept if not name.startswith("stage_")} == MODEL_TABLES.keys() - BY_RELEASE
 
