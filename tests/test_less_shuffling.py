@@ -22,6 +22,19 @@ def _drops_other_places_first(df):
     return re.search(r"Join LeftSemi, \(geo_code#\d+ = geo_code#\d+\), rightHint=\(strategy=broadcast\)", df._jdf.queryExecution().optimizedPlan().toString())
 
 
+def test_readers_of_basket_prices_store_and_compare_nothing(spark, small_root, monkeypatch):
+    stored, materialize = set(), ModelStore.materialize
+    monkeypatch.setattr(ModelStore, "materialize", lambda self, name, build: stored.add(name) or materialize(self, name, build))
+    found = PriceBuild(spark, small_root).check_basket_complete
+    assert stored <= {"catalog", "conform_retail"}
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_comparisons_of_basket_prices_share_a_shuffle(spark, small_root):
+    by = [keys for keys in _shuffles(PriceBuild(spark, small_root).basket_prices) if "staple" in keys]
+    assert len(by) == 1
+
+
 def test_periods_are_aligned_with_prices_of_their_places_only(spark):
     periods = spark.createDataFrame([("A", "rice", dt.date(2020, 1, 1), 1)], f"{SERIES}, months_in_period int")
     prices = spark.createDataFrame([(place, "rice", dt.date(2020, 1, 1), 5.0, 1) for place in "AB"], f"{SERIES}, price double, released int")
