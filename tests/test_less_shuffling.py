@@ -43,6 +43,15 @@ def test_periods_are_aligned_with_prices_of_their_places_only(spark):
     assert _drops_other_places_first(aligned)
 
 
+def test_lineage_looks_at_prices_of_published_places_only(spark):
+    month = dt.date(2020, 1, 1)
+    shares = spark.createDataFrame([("A", "rice", month, 1, None)], f"{SERIES}, months_in_period int, wholesale_price double")
+    prices = spark.createDataFrame([("A", "rice", month, 7), ("B", "rice", month, 8)], f"{SERIES}, payload_id bigint")
+    lineage = history.release_lineage(shares, prices, prices, prices)
+    assert [(row.farm_payload_id, row.store_payload_ids, row.wholesale_payload_id) for row in lineage.collect()] == [(7, [7], None)]
+    assert _drops_other_places_first(lineage)
+
+
 def test_small_bodies_stay_whole_and_large_ones_are_spread(spark):
     # Made-up bodies: nine small ones and a large one.
     text = '"Geolocation","Commodity","2018 January"\n' + '"PLACE","ITEM",1.00\n' * 500
