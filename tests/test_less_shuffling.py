@@ -52,6 +52,14 @@ def test_lineage_looks_at_prices_of_published_places_only(spark):
     assert _drops_other_places_first(lineage)
 
 
+def test_versions_are_compared_by_rows_that_moved_before_they_were_listed(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0)], "staple string, price double")
+    changes = diff.table_changes(rows, rows.where("price != 2"), ["staple"])
+    shuffles = _shuffles(changes)
+    assert len(shuffles) == 2 and all("REPARTITION_BY_COL" in keys for keys in shuffles)
+    assert [tuple(row) for row in changes.collect()] == [("a", "changed", ["price"])]
+
+
 def test_small_bodies_stay_whole_and_large_ones_are_spread(spark):
     # Made-up bodies: nine small ones and a large one.
     text = '"Geolocation","Commodity","2018 January"\n' + '"PLACE","ITEM",1.00\n' * 500
