@@ -52,6 +52,13 @@ def test_lineage_looks_at_prices_of_published_places_only(spark):
     assert _drops_other_places_first(lineage)
 
 
+def test_price_history_moves_prices_once(spark):
+    staged = spark.createDataFrame([("T", "1", "RICE", dt.date(2020, 1, 1), 1, dt.datetime(2020, 2, 1), 5.0)], "table_id string, geo_code string, commodity string, month date, snapshot_rank int, released_at timestamp_ntz, price double")
+    releases = spark.createDataFrame([], "table_id string, snapshot_rank int, released_at timestamp_ntz")
+    runs = revisions.price_revision_history([staged], releases, 3)
+    assert len([keys for keys in _shuffles(runs) if "commodity" in keys]) == 1
+
+
 def test_versions_are_compared_by_rows_that_moved_before_they_were_listed(spark):
     rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0)], "staple string, price double")
     changes = diff.table_changes(rows, rows.where("price != 2"), ["staple"])
