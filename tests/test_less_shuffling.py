@@ -59,6 +59,12 @@ def test_price_history_moves_prices_once(spark):
     assert len([keys for keys in _shuffles(runs) if "commodity" in keys]) == 1
 
 
+def test_lags_move_each_series_once(spark):
+    farm = spark.createDataFrame([("A", "rice", dt.date(2020, 1, 1), 2.0, 1)], f"{SERIES}, farmgate_equivalent double, months_in_period int")
+    store = spark.createDataFrame([("A", "rice", dt.date(2020, 1, 1), 2.0)], f"{SERIES}, price double")
+    assert len([keys for keys in _shuffles(timeseries.store_price_lag(farm, store)) if "staple" in keys]) == 1
+
+
 def test_versions_are_compared_by_rows_that_moved_before_they_were_listed(spark):
     rows = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0)], "staple string, price double")
     changes = diff.table_changes(rows, rows.where("price != 2"), ["staple"])
