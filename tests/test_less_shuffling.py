@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricechain.operators import diff, history, revisions, timeseries
+from pricechain.operators import diff, history, revisions, staging, timeseries
 from pricechain.plans.build import PriceBuild
 from pricechain.sources import bodies
 from pricechain.sources.models import ModelStore
@@ -30,6 +30,18 @@ def test_readers_of_basket_prices_store_and_compare_nothing(spark, small_root, m
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_cells_of_a_line_are_stored_together(spark, tmp_path):
+    # A made-up release: two places and two months.
+    text = '"Geolocation","Commodity","2018 January","2018 February"\r\n"PLACE","ITEM",1.00,..\n"..OTHER","ITEM",,3.5\n'
+    kept = spark.createDataFrame([(1, "T", "20200101T000000", 1, dt.datetime(2020, 1, 1), "retail", text)], "payload_id long, table_id string, updated string, snapshot_rank int, released_at timestamp_ntz, kind string, text string"), len(text)
+    lines = staging.retail_lines(kept)
+    january, february = dt.date(2018, 1, 1), dt.date(2018, 2, 1)
+    assert sorted((row.geolocation, [tuple(cell) for cell in row.cells]) for row in lines.collect()) == [
+        ("OTHER", [(january, None), (february, 3.5)]), ("PLACE", [(january, 1.0), (february, None)])]
+    assert sorted((row.geolocation, row.month, row.price or 0) for row in staging.long_cells(lines).collect()) == [
+        ("OTHER", january, 0), ("OTHER", february, 3.5), ("PLACE", january, 1.0), ("PLACE", february, 0)]
+
+
 def test_comparisons_of_basket_prices_share_a_shuffle(spark, small_root):
     by = [keys for keys in _shuffles(PriceBuild(spark, small_root).basket_prices) if "staple" in keys]
     assert len(by) == 1
@@ -83,6 +95,13 @@ def test_small_bodies_stay_whole_and_large_ones_are_spread(spark):
     assert tasks == {**dict.fromkeys(range(9), 1), 9: 4}
 
 
+@pytest.mark.parametrize("line", ['"A ""B"", C","D",1.0,,..,', "1,2,", '"A",1,"B, C"', 'A"B,1', '5",1'])
+def test_first_cells_of_a_line(spark, line):
+    # Made-up lines, with quotes in odd places.
+    first, cells = spark.createDataFrame([(line,)], "line string").selectExpr(bodies.first_cells_sql("line"), bodies.split_cells_sql("line")).first()
+    assert first == cells[:len(first)] != []
+
+
 @pytest.mark.parametrize("line, cells", [
     ('"A ""B"", C","D",1.0,,..,', ['A "B", C', "D", "1.0", "", "..", ""]),
     ("1,2,", ["1", "2", ""]), ("", [""]), ('"A",1,"B, C"', ["A", "1", "B, C"]), ('A"B,1', ['A"B', "1"]), ('5",1', ['5"', "1"]),
