@@ -30,6 +30,11 @@ def test_readers_of_basket_prices_store_and_compare_nothing(spark, small_root, m
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_bodies_stay_where_they_are_when_all_cells_are_read(spark, small_root):
+    cells = PriceBuild(spark, small_root).raw_cells
+    assert re.search(r"Join Inner, \(payload_id#\d+L = payload_id#\d+L\), rightHint=\(strategy=broadcast\)", cells._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_cells_of_a_line_are_stored_together(spark, tmp_path):
     # A made-up release: two places and two months.
     text = '"Geolocation","Commodity","2018 January","2018 February"\r\n"PLACE","ITEM",1.00,..\n"..OTHER","ITEM",,3.5\n'
