@@ -10,6 +10,7 @@ from pricechain.operators import diff, history, revisions, staging, timeseries
 from pricechain.plans.build import PriceBuild
 from pricechain.sources import bodies
 from pricechain.sources.models import ModelStore
+from pricechain.sources.panels import ReleasePanels
 
 SERIES = "geo_code string, staple string, month date"
 
@@ -30,6 +31,15 @@ def test_readers_of_basket_prices_store_and_compare_nothing(spark, small_root, m
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_growth_is_checked_with_the_newest_releases_alone(spark, small_root, tmp_path):
+    root = tmp_path / "a source of its own"
+    root.symlink_to(small_root)
+    build = PriceBuild(spark, str(root))
+    assert build.reconcile_growth.columns
+    parsed = ReleasePanels(spark, str(root)).listed("retail").join(build.catalog, ["payload_id"])
+    assert {row.snapshot_rank for row in parsed.collect()} == {1}
+
+
 def test_bodies_stay_where_they_are_when_all_cells_are_read(spark, small_root):
     cells = PriceBuild(spark, small_root).raw_cells
     assert re.search(r"Join Inner, \(payload_id#\d+L = payload_id#\d+L\), rightHint=\(strategy=broadcast\)", cells._jdf.queryExecution().optimizedPlan().toString())
