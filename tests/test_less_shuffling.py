@@ -31,6 +31,13 @@ def test_readers_of_basket_prices_store_and_compare_nothing(spark, small_root, m
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_growth_stores_no_prices_that_only_some_models_read(spark, small_root, monkeypatch):
+    stored, materialize = set(), ModelStore.materialize
+    monkeypatch.setattr(ModelStore, "materialize", lambda self, name, build: stored.add(name) or materialize(self, name, build))
+    assert PriceBuild(spark, small_root).index_rebased_growth.columns
+    assert "growth_since_base" in stored and "conform_retail" not in stored
+
+
 def test_growth_is_checked_with_the_newest_releases_alone(spark, small_root, tmp_path):
     root = tmp_path / "a source of its own"
     root.symlink_to(small_root)
