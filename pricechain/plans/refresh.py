@@ -46,6 +46,9 @@ def refresh_and_publish(spark: SparkSession, root: str, lake: str, force: bool =
     if not stale:
         return outcome
     build = PriceBuild(spark, root, tables=tables, as_of=as_of, lake=lake)
+    for kind in ("retail", "farmgate", "wholesale"):
+        # Checks compare the two newest releases, so both are parsed in one pass over the bodies.
+        build.panel(kind)
     outcome.update(marts.publish_if_valid(spark, build.marts(), build.quality_gate, lake))
     return outcome
 

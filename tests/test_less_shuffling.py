@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pricechain.operators import diff, history, revisions, staging, timeseries
+from pricechain.operators import diff, history, quality, revisions, staging, timeseries
 from pricechain.plans.build import PriceBuild
 from pricechain.sources import bodies
 from pricechain.sources.models import ModelStore
@@ -64,6 +64,16 @@ def test_cells_of_a_line_are_stored_together(spark, tmp_path):
         ("OTHER", january, 0), ("OTHER", february, 3.5), ("PLACE", january, 1.0), ("PLACE", february, 0)]
 
 
+def test_repeated_months_are_looked_for_in_doubtful_series_only(spark):
+    months = [dt.date(1950 + n // 12, n % 12 + 1, 1) for n in range(600)]
+    rows = [("long", month) for month in months] + [("sound", month) for month in months[:200]] + [(None, months[0]), (None, months[0]), ("empty", None), ("empty", None)]
+    prices = spark.createDataFrame(rows, "staple string, month date")
+    doubtful = quality.doubtful_series(prices, ["staple"])
+    assert {row.staple for row in doubtful.collect()} == {"long", None, "empty"}
+    found = quality.check_unique(quality.of_series(prices, doubtful), ["staple", "month"], "t")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, quality.check_unique(prices, ["staple", "month"], "t").collect())) != []
+
+
 def test_comparisons_of_basket_prices_share_a_shuffle(spark, small_root):
     by = [keys for keys in _shuffles(PriceBuild(spark, small_root).basket_prices) if "staple" in keys]
     assert len(by) == 1
